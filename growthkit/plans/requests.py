@@ -41,8 +41,16 @@ def bundle(spark: SparkSession, data_dir: str, model_name: str = SERVING_MODEL)
 
 
 def checked_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every distinct request, checked (lazy)."""
-    return sc.validate_requests(read_table(spark, data_dir, "score_requests"))
+    """Every distinct request, checked; computed once per version of the request log and reused."""
+    from growthkit.session import reuse_stage
+    from growthkit.sources.modules import table_path
+
+    return reuse_stage(
+        spark,
+        "checked_requests",
+        [table_path(data_dir, "score_requests")],
+        lambda: sc.validate_requests(read_table(spark, data_dir, "score_requests")),
+    )
 
 
 def valid_requests(spark: SparkSession, data_dir: str) -> DataFrame:

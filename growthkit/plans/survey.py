@@ -16,8 +16,8 @@ from growthkit.operators.link import check_same_count, key_duplicates
 from growthkit.plans import cohort as cohort_plan
 from growthkit.plans import features as feature_plan
 from growthkit.plans import target as target_plan
-from growthkit.session import stage_dir, write_and_reload
-from growthkit.sources.modules import SURVEY_MODULES, Modules, quarantine_reason, read_module
+from growthkit.session import reuse_stage, stage_dir, write_and_reload
+from growthkit.sources.modules import SURVEY_MODULES, Modules, quarantine_reason, read_module, table_path
 from growthkit.functions.codes import normalize_id, parse_code
 
 
@@ -67,9 +67,17 @@ def household_amenity_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohort_plan.household_amenity_flags(m["b2_kr"], m["bk_krk"])
 
 
+COHORT_INPUTS = ("bk_ar1", "b5_cov", "b4_cov", "b4_ch1", "bus_us", "b2_kr", "bk_krk")
+TARGET_INPUTS = (*COHORT_INPUTS, "b5_time", "growth_standard")
+
+
+def _inputs(data_dir: str, names) -> list[str]:
+    return [table_path(data_dir, n) for n in names]
+
+
 def cohort_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The child cohort as a lazy plan (no checks, nothing written)."""
-    return cohort_plan.build_cohort(Modules(spark, data_dir))
+    """The child cohort, computed once per version of its input modules and reused."""
+    return reuse_stage(spark, "cohort", _inputs(data_dir, COHORT_INPUTS), lambda: cohort_plan.build_cohort(Modules(spark, data_dir)))
 
 
 def build_child_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,9 +128,11 @@ def link_key_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- target
 
 def labelled_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cohort with the height-for-age target, as a lazy plan."""
+    """Cohort with the height-for-age target, computed once per input version and reused."""
     m = Modules(spark, data_dir)
-    return target_plan.add_target(cohort_plan.build_cohort(m), m)
+    return reuse_stage(
+        spark, "labelled", _inputs(data_dir, TARGET_INPUTS), lambda: target_plan.add_target(cohort_frame(spark, data_dir), m)
+    )
 
 
 def clean_frame(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,8 +189,10 @@ def low_haz_by_household_amenity(spark: SparkSession, data_dir: str) -> DataFram
 # ---------------------------------------------------------------- features
 
 def feature_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The model feature table (row_id, 18 features, label), as a lazy plan."""
-    return feature_plan.build_features(clean_frame(spark, data_dir))
+    """The model feature table (row_id, 18 features, label), computed once per input version and reused."""
+    return reuse_stage(
+        spark, "features", _inputs(data_dir, TARGET_INPUTS), lambda: feature_plan.build_features(clean_frame(spark, data_dir))
+    )
 
 
 def build_model_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,3 +59,41 @@ def write_and_reload(df: DataFrame, path: str) -> DataFrame:
     """
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def _hadoop_fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def input_signature(spark: SparkSession, paths: list[str]) -> str:
+    """Sizes and modification times of the files under ``paths``, hashed.
+
+    Uses the Hadoop file system API, so it works for any store Spark reads.
+    """
+    parts = []
+    for p in paths:
+        fs, hpath = _hadoop_fs(spark, p)
+        if not fs.exists(hpath):
+            parts.append(f"{p}:missing")
+            continue
+        it = fs.listFiles(hpath, True)
+        while it.hasNext():
+            st = it.next()
+            parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(parts)).encode()).hexdigest()[:16]
+
+
+def reuse_stage(spark: SparkSession, stage: str, inputs: list[str], build) -> DataFrame:
+    """Read a stage written earlier from the same input files, or build, write and read it.
+
+    The stage folder is named by the stage and a signature of its inputs, so
+    changed inputs get a new folder and unchanged ones are computed once.
+    """
+    root = checkpoint_root(spark)
+    path = os.path.join(root, "growthkit", "stages", f"{stage}-{input_signature(spark, inputs)}")
+    fs, hpath = _hadoop_fs(spark, path + "/_SUCCESS")
+    if fs.exists(hpath):
+        return spark.read.parquet(path)
+    return write_and_reload(build(), path)
