@@ -31,15 +31,24 @@ def apply_recommended_conf(spark: SparkSession) -> None:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder the session names, or an error if it names none."""
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
-    return root
+    """The shared checkpoint folder the session names.
+
+    A session in local mode that names none gets a fresh scratch folder on
+    this machine (the only machine there is); on a cluster a missing setting
+    is an error, since a machine-local folder would not survive a lost
+    executor.
+    """
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
+    if root:
+        return root
+    if sc.master.startswith("local"):
+        import tempfile
+
+        root = tempfile.mkdtemp(prefix="growthkit-checkpoints-")
+        sc.setCheckpointDir(root)
+        return sc.getCheckpointDir() or root
+    raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
 
 
 def stage_dir(spark: SparkSession, stage: str, *inputs: str) -> str:
