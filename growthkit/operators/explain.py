@@ -261,7 +261,7 @@ def learn_bins(train: DataFrame, features: Sequence[str], continuous: Sequence[s
     for f in features:
         if f in edges_all:
             g = train.select(bin_expr[f].alias("b"), F.col(f).cast("double").alias("v")).groupBy("b").agg(
-                F.count(F.lit(1)).alias("n"), F.percentile("v", 0.5).alias("rep")
+                F.count(F.lit(1)).alias("n"), F.percentile_approx("v", 0.5, 10000).alias("rep")
             ).orderBy("b").collect()
             n = sum(r["n"] for r in g)
             full = {r["b"]: r for r in g}

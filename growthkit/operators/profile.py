@@ -313,8 +313,10 @@ def top_correlated(df: DataFrame, cols: Sequence[str], label: str, k: int) -> Da
 def value_counts(df: DataFrame, col: str) -> DataFrame:
     """Count and share of each non-null value."""
     counts = df.filter(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("count"))
-    total = F.sum("count").over(Window.partitionBy())
-    return counts.withColumn("share", F.col("count") / total)
+    total = df.filter(F.col(col).isNotNull()).agg(F.count(F.lit(1)).alias("_total")).withColumn("_k", F.lit(1))
+    # The total is one row, so it is broadcast to however many values there are.
+    out = counts.withColumn("_k", F.lit(1)).join(F.broadcast(total), "_k")
+    return out.select(col, "count", (F.col("count") / F.col("_total")).alias("share"))
 
 
 # ---------------------------------------------------------------- survey modules

@@ -198,7 +198,7 @@ LINK_KEY_DUPLICATES_SQL = "WITH " + MODULE_CTES + "\n" + " UNION ALL ".join(
 def _inventory(module: str, cols: list[tuple[str, str]]) -> str:
     parts = []
     for c, t in cols:
-        missing = f"({c} IS NULL OR isnan({c}))" if t == "double" else f"{c} IS NULL"
+        missing = f"({c} IS NULL OR lower(CAST({c} AS VARCHAR)) LIKE '%nan%')" if t == "double" else f"{c} IS NULL"
         text = f"CAST({c} AS VARCHAR)"
         parts.append(
             f"SELECT '{module}' AS source_file, '{c}' AS column_name, '{t}' AS dtype, "

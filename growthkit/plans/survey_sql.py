@@ -32,7 +32,9 @@ def _labelled_code(col: str) -> str:
 
 
 def _nan(col: str) -> str:
-    return f"(CASE WHEN isnan({col}) THEN NULL ELSE {col} END)"
+    # Tested through the text form: a NaN test on the column itself can be folded
+    # away from Parquet statistics that do not record NaN.
+    return f"(CASE WHEN lower(CAST({col} AS VARCHAR)) LIKE '%nan%' THEN NULL ELSE {col} END)"
 
 
 def _sentinel(col: str) -> str:

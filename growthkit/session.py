@@ -56,7 +56,7 @@ def stage_dir(spark: SparkSession, stage: str, *inputs: str) -> str:
 
     Re-running the same stage on the same inputs overwrites the same folder.
     """
-    key = hashlib.sha1("\x00".join(os.path.abspath(i) for i in inputs).encode()).hexdigest()[:12]
+    key = hashlib.sha1("\x00".join(i if "://" in i else os.path.abspath(i) for i in inputs).encode()).hexdigest()[:12]
     return os.path.join(checkpoint_root(spark), "growthkit", f"{stage}-{key}")
 
 
