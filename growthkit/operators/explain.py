@@ -40,14 +40,14 @@ class TreeTable:
 
 
 def tree_table(spark: SparkSession, model, saved_path: str, output_scale: float = 1.0, classifier_trees: bool = False) -> TreeTable:
-    """Read a saved MLlib ensemble's node table into per-tree arrays.
+    """Save an MLlib ensemble to ``saved_path`` (a new folder) and read its node table into per-tree arrays.
 
     ``output_scale`` multiplies every leaf value; boosted trees use 2 to turn
     their margin into log-odds. With ``classifier_trees`` (random forests)
     a node's value is its share of class 1 and its cover the total weight,
     and trees are averaged.
     """
-    model.write().overwrite().save(saved_path)
+    model.write().save(saved_path)
     nodes = spark.read.parquet(saved_path + "/data").select(
         "treeID", "nodeData.id", "nodeData.prediction", "nodeData.impurityStats", "nodeData.rawCount",
         "nodeData.leftChild", "nodeData.rightChild", "nodeData.split.featureIndex",

@@ -227,13 +227,13 @@ def train_and_select_model(spark: SparkSession, data_dir: str, trees: int = 200,
     threshold = None if tuned is None else float(tuned["threshold"])
     # Persist the selected model and its preprocessing.
     bundle_dir = out + "-bundle"
-    fitted[best].model.write().overwrite().save(bundle_dir + "/model")
+    fitted[best].model.write().save(bundle_dir + "/model")
     manifest = {"model_name": best, "features": FEATURES, "impute_median": list(imputer.medians),
                 "center": list(scaler.means), "scale": list(scaler.scales), "threshold": threshold,
                 "scaled": best == "logistic_regression"}
     import json
 
-    spark.createDataFrame([(json.dumps(manifest),)], "manifest string").coalesce(1).write.mode("overwrite").text(bundle_dir + "/manifest")
+    spark.createDataFrame([(json.dumps(manifest),)], "manifest string").coalesce(1).write.text(bundle_dir + "/manifest")
     _check_reload(spark, bundle_dir, fitted[best], scaled_test if best == "logistic_regression" else plain_test)
     n_test = scored.filter(F.col("model_name") == best).count()
     return cmp.select(

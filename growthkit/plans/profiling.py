@@ -129,7 +129,7 @@ def inventory_survey_variables(spark: SparkSession, data_dir: str) -> DataFrame:
         except Exception as exc:  # an unreadable module is a finding, not a crash
             bad.append((name, type(exc).__name__, str(exc)[:500]))
     out = stage_dir(spark, "inventory", data_dir)
-    spark.createDataFrame(bad, "module string, error string, message string").write.mode("overwrite").parquet(out + "-unreadable")
+    spark.createDataFrame(bad, "module string, error string, message string").write.parquet(out + "-unreadable")
     result = good[0]
     for g in good[1:]:
         result = result.unionByName(g)

@@ -62,7 +62,7 @@ def validate_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     checked = checked_requests(spark, data_dir)
     out = checked.select("request_id", "received_at", "valid", "errors", *presets.FEATURES)
     quarantine = stage_dir(spark, "request_quarantine", data_dir)
-    checked.filter(~F.col("valid")).select("request_id", "received_at", "source", "errors").write.mode("overwrite").parquet(quarantine)
+    checked.filter(~F.col("valid")).select("request_id", "received_at", "source", "errors").write.parquet(quarantine)
     return out
 
 

@@ -34,7 +34,9 @@ def ingest_survey_modules(spark: SparkSession, data_dir: str, out_dir: str | Non
     is rejected). Rows whose household id is not seven digits, or whose
     person id is present but not a plain number, go to a quarantine table
     with the module name and reason; all other rows, repeats included, are
-    landed. Reruns overwrite. Returns the row counts per module.
+    landed. Each run lands into its own new folder (the newest is current),
+    so a rerun never appends to an earlier landing. Returns the row counts
+    per module.
     """
     out_dir = out_dir or stage_dir(spark, "landed", data_dir)
     counts = []
@@ -43,13 +45,13 @@ def ingest_survey_modules(spark: SparkSession, data_dir: str, out_dir: str | Non
         df = read_module(spark, data_dir, name)
         df = df.withColumn("_reason", quarantine_reason(df))
         landed_path, bad_path = f"{out_dir}/{name}", f"{out_dir}/_quarantine/{name}"
-        df.filter(F.col("_reason").isNull()).drop("_reason").write.mode("overwrite").parquet(landed_path)
+        df.filter(F.col("_reason").isNull()).drop("_reason").write.parquet(landed_path)
         df.filter(F.col("_reason").isNotNull()).select(
             F.lit(name).alias("module"),
             F.col("src_row"),
             F.col("_reason").alias("reason"),
             F.to_json(F.struct(*[c for c in df.columns if c != "_reason"])).alias("record"),
-        ).write.mode("overwrite").parquet(bad_path)
+        ).write.parquet(bad_path)
         quarantine_paths.append(bad_path)
         # Counting the written tables reads no columns, so the module is scanned twice in all.
         landed = spark.read.parquet(landed_path).count()
@@ -96,7 +98,7 @@ def build_child_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     orphans = cohort_plan.orphan_violations(cohort).first().asDict()
     if any(orphans.values()):
         raise OrphanAttributes(f"maternal attributes without a mother: {orphans}")
-    cohort_plan.match_rate(cohort).write.mode("overwrite").parquet(out + "-match_rate")
+    cohort_plan.match_rate(cohort).write.parquet(out + "-match_rate")
     return cohort
 
 
@@ -155,8 +157,8 @@ def clean_haz_target(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled = target_plan.add_target(cohort_plan.build_cohort(m), m)
     out = stage_dir(spark, "cleaned", data_dir)
     cleaned = write_and_reload(target_plan.clean_target(labelled), out)
-    target_plan.attrition_funnel(labelled).write.mode("overwrite").parquet(out + "-attrition")
-    target_plan.prevalence_by_age_sex(cleaned).write.mode("overwrite").parquet(out + "-prevalence")
+    target_plan.attrition_funnel(labelled).write.parquet(out + "-attrition")
+    target_plan.prevalence_by_age_sex(cleaned).write.parquet(out + "-prevalence")
     return cleaned.select(*target_plan.TARGET_OUTPUT)
 
 
@@ -206,9 +208,9 @@ def build_model_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
     cleaned = clean_frame(spark, data_dir)
     out = stage_dir(spark, "features", data_dir)
-    feature_plan.missing_report(feature_plan.encode_features(cleaned)).write.mode("overwrite").parquet(out + "-missing")
+    feature_plan.missing_report(feature_plan.encode_features(cleaned)).write.parquet(out + "-missing")
     features = write_and_reload(feature_plan.build_features(cleaned), out)
-    feature_gates(labelled_frame(spark, data_dir), cleaned, features).write.mode("overwrite").parquet(out + "-gates")
+    feature_gates(labelled_frame(spark, data_dir), cleaned, features).write.parquet(out + "-gates")
     return features
 
 

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import hashlib
 import os
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,21 +54,25 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def stage_dir(spark: SparkSession, stage: str, *inputs: str) -> str:
-    """Stable folder for a stage's output, keyed by the inputs it was built from.
+    """A new folder for one run of a stage, under a folder named by the stage and its inputs.
 
-    Re-running the same stage on the same inputs overwrites the same folder.
+    Every call returns a folder that does not exist yet, so a rerun never
+    appends to or deletes an earlier run's output; the newest run folder is
+    the current one.
     """
     key = hashlib.sha1("\x00".join(i if "://" in i else os.path.abspath(i) for i in inputs).encode()).hexdigest()[:12]
-    return os.path.join(checkpoint_root(spark), "growthkit", f"{stage}-{key}")
+    run = time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:8]
+    return os.path.join(checkpoint_root(spark), "growthkit", f"{stage}-{key}", f"run-{run}")
 
 
 def write_and_reload(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet (overwriting) and return a DataFrame that reads it back.
+    """Write ``df`` as Parquet to a new folder and return a DataFrame that reads it back.
 
     The reloaded DataFrame has no lineage to the original plan, so later
-    failures recompute from the written files, not from the raw inputs.
+    failures recompute from the written files, not from the raw inputs. An
+    existing folder is an error, never replaced.
     """
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -94,15 +100,29 @@ def input_signature(spark: SparkSession, paths: list[str]) -> str:
     return hashlib.sha1("\n".join(sorted(parts)).encode()).hexdigest()[:16]
 
 
+def complete_attempts(spark: SparkSession, folder: str) -> list[str]:
+    """Sub-folders of ``folder`` whose write finished (they hold ``_SUCCESS``), in name order."""
+    fs, hpath = _hadoop_fs(spark, folder)
+    if not fs.exists(hpath):
+        return []
+    done = []
+    for st in fs.listStatus(hpath):
+        if st.isDirectory() and fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            done.append(st.getPath().toString())
+    return sorted(done)
+
+
 def reuse_stage(spark: SparkSession, stage: str, inputs: list[str], build) -> DataFrame:
     """Read a stage written earlier from the same input files, or build, write and read it.
 
     The stage folder is named by the stage and a signature of its inputs, so
     changed inputs get a new folder and unchanged ones are computed once.
+    Each write goes to its own attempt folder; the first finished attempt is
+    read, and an unfinished one is left alone rather than deleted.
     """
     root = checkpoint_root(spark)
-    path = os.path.join(root, "growthkit", "stages", f"{stage}-{input_signature(spark, inputs)}")
-    fs, hpath = _hadoop_fs(spark, path + "/_SUCCESS")
-    if fs.exists(hpath):
-        return spark.read.parquet(path)
-    return write_and_reload(build(), path)
+    folder = os.path.join(root, "growthkit", "stages", f"{stage}-{input_signature(spark, inputs)}")
+    done = complete_attempts(spark, folder)
+    if done:
+        return spark.read.parquet(done[0])
+    return write_and_reload(build(), os.path.join(folder, f"attempt-{uuid.uuid4().hex[:12]}"))

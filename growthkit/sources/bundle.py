@@ -87,12 +87,12 @@ class ScoringBundle:
 
     # ------------------------------------------------------------ storage
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Write the bundle as a one-row JSON manifest (overwriting)."""
+    def save(self, spark: SparkSession, path: str, mode: str = "errorifexists") -> None:
+        """Write the bundle as a one-row JSON manifest; an existing path is an error unless ``mode`` says otherwise."""
         d = asdict(self)
         d.pop("extra")
         row = {k: (list(v) if isinstance(v, tuple) else v) for k, v in d.items()}
-        spark.createDataFrame([row], MANIFEST_SCHEMA).coalesce(1).write.mode("overwrite").json(path)
+        spark.createDataFrame([row], MANIFEST_SCHEMA).coalesce(1).write.mode(mode).json(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ScoringBundle":

@@ -24,9 +24,10 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     return reader.schema(schema).csv(path)
 
 
-def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> None:
-    """Write a table, replacing what is there: Parquet by default, or CSV with a header."""
-    writer = df.write.mode("overwrite")
+def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None,
+                mode: str = "errorifexists") -> None:
+    """Write a table as Parquet (default) or CSV with a header; an existing path is an error unless ``mode`` says otherwise."""
+    writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if fmt == "csv":

@@ -9,14 +9,16 @@ Pipeline per micro-batch:
 2. Each first arrival is checked against the input contract. Valid ones
    are scored and explained with the same column expressions as the batch
    jobs; invalid ones go to a quarantine table with their errors.
-3. Both outputs are written to a folder named by the batch id, replacing
-   that folder. A batch replayed after a failure rewrites the same folder,
-   so restarts neither lose nor repeat outputs; the checkpoint records
-   progress and state.
+3. Both outputs are written under a folder named by the batch id, each
+   write in its own attempt folder. A batch replayed after a failure finds
+   its finished attempt and writes nothing again (an unfinished attempt is
+   ignored and left alone), so restarts neither lose nor repeat outputs; the
+   checkpoint records progress and state.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import pandas as pd
@@ -27,6 +29,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from growthkit import presets
 from growthkit.operators import score as sc
+from growthkit.session import complete_attempts
 from growthkit.sources.bundle import ScoringBundle
 from growthkit.sources.modules import REFERENCE_TABLES
 
@@ -91,15 +94,51 @@ def start_scoring_stream(
     firsts = first_arrival_stream(reader.parquet(source_dir))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        targets = {"out": f"{output_dir}/batch={batch_id}", "bad": f"{quarantine_dir}/batch={batch_id}"}
+        pending = {k: t for k, t in targets.items() if not complete_attempts(spark, t)}
+        if not pending:
+            return
         out, bad = score_batch(batch, bundle)
-        out.write.mode("overwrite").parquet(f"{output_dir}/batch={batch_id}")
-        bad.write.mode("overwrite").parquet(f"{quarantine_dir}/batch={batch_id}")
+        attempt = uuid.uuid4().hex[:12]
+        frames = {"out": out, "bad": bad}
+        for key, target in pending.items():
+            frames[key].write.parquet(f"{target}/attempt={attempt}")
 
     writer = firsts.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
+def finished_batches(spark: SparkSession, folder: str) -> list[str]:
+    """The first finished attempt of every batch written under ``folder``."""
+    paths = []
+    for batch in complete_batch_folders(spark, folder):
+        done = complete_attempts(spark, batch)
+        if done:
+            paths.append(done[0])
+    return paths
+
+
+def complete_batch_folders(spark: SparkSession, folder: str) -> list[str]:
+    from growthkit.session import _hadoop_fs
+
+    fs, hpath = _hadoop_fs(spark, folder)
+    if not fs.exists(hpath):
+        return []
+    return sorted(st.getPath().toString() for st in fs.listStatus(hpath) if st.isDirectory() and st.getPath().getName().startswith("batch="))
+
+
 def read_output(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The stream's answers so far (all batches)."""
-    return spark.read.parquet(output_dir).select(*OUTPUT_COLUMNS)
+    """The stream's answers so far: one finished attempt per batch."""
+    paths = finished_batches(spark, output_dir)
+    if not paths:
+        return spark.createDataFrame([], "request_id long, received_at timestamp, prediction int, risk_label string, probability double, response string")
+    return spark.read.parquet(*paths).select(*OUTPUT_COLUMNS)
+
+
+def read_quarantine(spark: SparkSession, quarantine_dir: str) -> DataFrame:
+    """Rejected first arrivals so far: one finished attempt per batch."""
+    paths = finished_batches(spark, quarantine_dir)
+    if not paths:
+        return spark.createDataFrame([], "request_id long, received_at timestamp, source string, errors array<string>")
+    return spark.read.parquet(*paths)

@@ -14,7 +14,7 @@ from growthkit.operators import score as sc
 from growthkit.plans import requests
 from growthkit.sources.bundle import ScoringBundle
 from growthkit.sources.modules import read_table
-from growthkit.streaming.scoring import read_output, start_scoring_stream
+from growthkit.streaming.scoring import read_output, read_quarantine, start_scoring_stream
 
 
 def _payload(i: int) -> str:
@@ -53,5 +53,5 @@ def test_stream_matches_batch_with_retries_and_restart(spark, sf001):
         assert json.loads(r["response"]) == json.loads(w["response"])
         assert r["prediction"] == w["prediction"] and r["probability"] == w["probability"]
         assert r["received_at"] == w["received_at"]
-    quarantined = [r["request_id"] for r in spark.read.parquet(bad).collect()]
+    quarantined = [r["request_id"] for r in read_quarantine(spark, bad).collect()]
     assert quarantined == [1020]
