@@ -200,35 +200,40 @@ def sampled_shapley(
     a coalition take their ``background`` value (0 by default). Each
     permutation adds features in a seeded random order; a feature's estimate
     is its mean gain over the permutations, so the estimates of a row sum to
-    f(x) - f(background) exactly. Output: ``id, feature_idx, feature, phi,
-    base_value, output``.
+    f(x) - f(background) exactly. One row per (row, permutation) evaluates the
+    model on all of that permutation's coalitions at once; the gains are then
+    averaged with partial aggregation. Output: ``id, feature_idx, feature,
+    phi, base_value, output``.
     """
     names = list(features)
     m = len(names)
     bg = background or {f: 0.0 for f in names}
-    steps = df.select(
+    perms = df.select(
         id_col, *[F.col(f).cast("double") for f in names],
         F.explode(F.sequence(F.lit(0), F.lit(permutations - 1))).alias("_perm"),
     )
     # Position of each feature in this row's permutation: rank of a seeded hash.
     keys = F.array(*[F.struct(F.xxhash64(F.lit(seed), F.col(id_col), F.col("_perm"), F.lit(i)).alias("h"), F.lit(i).alias("i")) for i in range(m)])
-    steps = steps.withColumn("_order", F.transform(F.sort_array(keys), lambda s: s["i"]))
-    steps = steps.withColumn("_k", F.explode(F.sequence(F.lit(0), F.lit(m))))
-    inputs = {}
-    for i, f in enumerate(names):
-        pos = F.array_position(F.col("_order"), F.lit(i)) - 1
-        inputs[f] = F.when(pos < F.col("_k"), F.col(f)).otherwise(F.lit(float(bg[f])))
-    evaluated = steps.select(id_col, "_perm", "_k", "_order", model(inputs).alias("_f"))
-    w = Window.partitionBy(id_col, "_perm").orderBy("_k")
-    gains = evaluated.withColumn("_gain", F.col("_f") - F.lag("_f").over(w)).filter(F.col("_k") > 0)
-    gains = gains.withColumn("feature_idx", F.element_at(F.col("_order"), F.col("_k").cast("int")).cast("int"))
-    ends = evaluated.groupBy(id_col).agg(
-        F.max(F.when(F.col("_k") == 0, F.col("_f"))).alias("base_value"),
-        F.max(F.when(F.col("_k") == m, F.col("_f"))).alias("output"),
+    perms = perms.withColumn("_order", F.transform(F.sort_array(keys), lambda s: s["i"]))
+    perms = perms.select(id_col, "_perm", "_order", *names,
+                         *[(F.array_position(F.col("_order"), F.lit(i)) - 1).cast("int").alias(f"_p{i}") for i in range(m)])
+    outputs = []
+    for k in range(m + 1):
+        inputs = {f: F.when(F.col(f"_p{i}") < F.lit(k), F.col(f)).otherwise(F.lit(float(bg[f]))) for i, f in enumerate(names)}
+        outputs.append(model(inputs))
+    evaluated = perms.select(id_col, "_order", F.array(*outputs).alias("_f"))
+    gains = evaluated.select(
+        id_col,
+        F.element_at("_f", 1).alias("_base"),
+        F.element_at("_f", m + 1).alias("_out"),
+        F.posexplode(F.transform(F.col("_order"), lambda feat, k: F.struct(
+            feat.alias("feature_idx"), (F.element_at("_f", k + 2) - F.element_at("_f", k + 1)).alias("gain")))).alias("_k", "_g"),
+    )
+    phi = gains.groupBy(id_col, F.col("_g.feature_idx").cast("int").alias("feature_idx")).agg(
+        F.avg("_g.gain").alias("phi"), F.first("_base").alias("base_value"), F.first("_out").alias("output")
     )
-    phi = gains.groupBy(id_col, "feature_idx").agg(F.avg("_gain").alias("phi"))
     names_col = F.element_at(F.array(*[F.lit(f) for f in names]), F.col("feature_idx") + 1)
-    return phi.join(ends, id_col).select(id_col, "feature_idx", names_col.alias("feature"), "phi", "base_value", "output")
+    return phi.select(id_col, "feature_idx", names_col.alias("feature"), "phi", "base_value", "output")
 
 
 # ---------------------------------------------------------------- local surrogates
@@ -245,33 +250,43 @@ class Binning:
 
 
 def learn_bins(train: DataFrame, features: Sequence[str], continuous: Sequence[str]) -> list[Binning]:
-    """Quartile bins for continuous features, the observed values for the rest."""
+    """Quartile bins for continuous features, the observed values for the rest.
+
+    One pass finds the quartiles; a second counts every feature's bins (with
+    an approximate median as each quartile bin's representative value) in a
+    single aggregation.
+    """
     from growthkit.operators.ordered import exact_quantiles
 
-    long = train.select(*[F.col(f).cast("double").alias(f) for f in features]).unpivot([], list(features), "feature", "value")
-    qs = {r["feature"]: (r["q_0"], r["q_1"], r["q_2"]) for r in exact_quantiles(long.filter(F.col("feature").isin(list(continuous))), ["feature"], "value", [0.25, 0.5, 0.75]).collect()}
-    edges_all = {f: qs[f] for f in continuous if f in qs}
-    bin_expr = {}
+    cont = [f for f in features if f in set(continuous)]
+    long = train.select(*[F.col(f).cast("double").alias(f) for f in cont]).unpivot([], cont, "feature", "value")
+    qs = {r["feature"]: (r["q_0"], r["q_1"], r["q_2"]) for r in exact_quantiles(long, ["feature"], "value", [0.25, 0.5, 0.75]).collect()}
+    binned = {}
     for f in features:
-        if f in edges_all:
-            e = edges_all[f]
-            v = F.col(f)
-            bin_expr[f] = F.when(v <= e[0], 0).when(v <= e[1], 1).when(v <= e[2], 2).otherwise(3)
+        v = F.col(f).cast("double")
+        if f in qs:
+            e = qs[f]
+            binned[f] = F.when(v <= e[0], 0.0).when(v <= e[1], 1.0).when(v <= e[2], 2.0).otherwise(3.0)
+        else:
+            binned[f] = v
+    cells = F.array(*[F.struct(F.lit(f).alias("feature"), binned[f].alias("bin"), F.col(f).cast("double").alias("value")) for f in features])
+    counts = train.select(F.inline(cells)).filter(F.col("bin").isNotNull()).groupBy("feature", "bin").agg(
+        F.count(F.lit(1)).alias("n"), F.percentile_approx("value", 0.5, 10000).alias("rep")
+    ).collect()
+    by_feature: dict[str, dict[float, tuple[int, float]]] = {}
+    for r in counts:
+        by_feature.setdefault(r["feature"], {})[r["bin"]] = (r["n"], r["rep"])
     stats = []
     for f in features:
-        if f in edges_all:
-            g = train.select(bin_expr[f].alias("b"), F.col(f).cast("double").alias("v")).groupBy("b").agg(
-                F.count(F.lit(1)).alias("n"), F.percentile_approx("v", 0.5, 10000).alias("rep")
-            ).orderBy("b").collect()
-            n = sum(r["n"] for r in g)
-            full = {r["b"]: r for r in g}
-            reps = tuple(float(full[b]["rep"]) if b in full else float(edges_all[f][min(b, 2)]) for b in range(4))
-            freqs = tuple((full[b]["n"] / n) if b in full else 0.0 for b in range(4))
-            stats.append(Binning(f, "quartile", tuple(float(x) for x in edges_all[f]), reps, freqs))
+        cells_f = by_feature.get(f, {})
+        n = sum(c for c, _ in cells_f.values()) or 1
+        if f in qs:
+            reps = tuple(float(cells_f[b][1]) if b in cells_f else float(qs[f][min(int(b), 2)]) for b in (0.0, 1.0, 2.0, 3.0))
+            freqs = tuple(cells_f[b][0] / n if b in cells_f else 0.0 for b in (0.0, 1.0, 2.0, 3.0))
+            stats.append(Binning(f, "quartile", tuple(float(x) for x in qs[f]), reps, freqs))
         else:
-            g = train.groupBy(F.col(f).cast("double").alias("v")).agg(F.count(F.lit(1)).alias("n")).orderBy("v").collect()
-            n = sum(r["n"] for r in g)
-            stats.append(Binning(f, "category", (), tuple(float(r["v"]) for r in g), tuple(r["n"] / n for r in g)))
+            keys = sorted(cells_f)
+            stats.append(Binning(f, "category", (), tuple(float(k) for k in keys), tuple(cells_f[k][0] / n for k in keys)))
     return stats
 
 
@@ -336,14 +351,16 @@ def local_surrogates(
         same[b.feature] = (F.col(f"_db_{b.feature}") == F.col(f"_rb_{b.feature}")).cast("double")
         rep = F.element_at(F.array(*[F.lit(r) for r in b.reps]), F.col(f"_db_{b.feature}") + 1)
         inputs[b.feature] = F.when(same[b.feature] == 1.0, F.col(b.feature)).otherwise(rep)
-    scored = s.select(id_col, *[same[f].alias(f"_z_{f}") for f in feats], model(inputs).alias("_y"))
-    dist = F.sqrt(sum((F.lit(1.0) - F.col(f"_z_{f}")) * (F.lit(1.0) - F.col(f"_z_{f}")) for f in feats))
-    scored = scored.withColumn("_w", F.exp(-(dist * dist) / F.lit(width * width)))
+    # The d indicators travel as one integer bitmask, so the shuffle to the per-row fit stays narrow.
+    mask = sum(same[f].cast("long") * F.lit(1 << i) for i, f in enumerate(feats))
+    misses = sum(F.lit(1.0) - same[f] for f in feats)
+    scored = s.select(id_col, mask.alias("_mask"), model(inputs).alias("_y"), F.exp(-misses / F.lit(width * width)).alias("_w"))
     rules = {f: [_rule(b, k) for k in range(max(len(b.reps), 4))] for f, b in zip(feats, bins)}
     row_bins = base.select(id_col, *[F.col(f"_rb_{f}") for f in feats])
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        z = pdf[[f"_z_{f}" for f in feats]].to_numpy()
+        bits = pdf["_mask"].to_numpy(dtype=np.int64)
+        z = ((bits[:, None] >> np.arange(d, dtype=np.int64)[None, :]) & 1).astype(float)
         y = pdf["_y"].to_numpy()
         w = pdf["_w"].to_numpy()
         zm = np.average(z, axis=0, weights=w)

@@ -45,11 +45,14 @@ def _first_arrivals(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.
         for _ in batches:
             pass
         return
-    rows = pd.concat(list(batches), ignore_index=True)
-    if rows.empty:
+    parts = [b for b in batches if len(b)]
+    if not parts:
         return
-    rows = rows.sort_values(["received_at", "payload", "source"], kind="mergesort", na_position="last")
-    first = rows.iloc[[0]]
+    if len(parts) == 1 and len(parts[0]) == 1:
+        first = parts[0]
+    else:
+        rows = pd.concat(parts, ignore_index=True)
+        first = rows.sort_values(["received_at", "payload", "source"], kind="mergesort", na_position="last").iloc[[0]]
     state.update((first["received_at"].iloc[0],))
     yield first[["request_id", "source", "hhid14", "sent_at", "received_at", "payload"]]
 
