@@ -2,17 +2,74 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+from pathlib import Path
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from growthkit.llm.byte_pairs import decode_tokens, encode_texts
 from growthkit.llm.near_duplicates import near_duplicates
+from growthkit.llm.phrase_index import find_benchmark_passages
+from growthkit.llm.secrets import find_secrets, span_list
+from growthkit.llm.toxicity import fit_toxicity, score_toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def tokenizer_file(name: str) -> bytes:
+    """A vocabulary file of the folder that the environment variable TOKENIZER_DIR names."""
+    return Path(os.environ["TOKENIZER_DIR"], name).read_bytes()
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least 80 % of their four-word shingles; the smallest doc_id of each is kept."""
     found = near_duplicates(_table(spark, data_dir, "documents"), width=4, percent=80)
     return found.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how many of its words lie in ten-word passages of benchmark items, and of which items."""
+    found = find_benchmark_passages(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), window=10)
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"), "items", "spans",
+    )
+
+
+def held_out() -> Column:
+    """Whether a document belongs to the quarter whose labels are never learned from."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from three quarters of the labels."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    model = fit_toxicity(docs, _table(spark, data_dir, "labels"), usable=~held_out())
+    return score_toxicity(docs, model).select(
+        "doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.3).cast("int").alias("predicted"), F.col("toxic_passages").alias("passages"),
+    )
+
+
+def secrets_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's secrets: counts of the strong kinds, a digest of their places, and all findings."""
+    found = find_secrets(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    strong = F.filter("secrets", lambda s: s.kind.isin("assign", "access", "hex"))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", count("assign"), count("access"), count("hex"), F.sha2(span_list(strong), 256).alias("base_sha256"), span_list(F.col("secrets")).alias("spans"))
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document encoded with the 50k byte-level vocabulary and decoded again; digests of both."""
+    vocabulary = tokenizer_file("byte_bpe_50k.tiktoken")
+    encoded = encode_texts(_table(spark, data_dir, "documents").select("doc_id", "text"), vocabulary).drop("text")
+    return decode_tokens(encoded, vocabulary).select(
+        "doc_id", (F.length("tokens") / 4).cast("long").alias("n_tokens"),
+        F.sha2("tokens", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
