@@ -33,17 +33,19 @@ from growthkit.llm.textarrays import (
 from growthkit.session import stage_dir, write_and_reload
 
 RANK_BITS = 56
+SKETCH_BITS = 2
+ROUNDS = 3
 
 
 def super_minhash(values: np.ndarray, offsets: np.ndarray, slots: int) -> np.ndarray:
     """Signatures, one row of ``slots`` values per text, of the texts' distinct values.
 
-    ``slots`` is a power of two up to 128. The order in which a value visits the
+    ``slots`` is a power of two from 32 to 128. The order in which a value visits the
     slots is a random progression with an odd step. Texts without values keep the
     largest value in every slot.
     """
-    if slots & (slots - 1) or not 1 < slots <= 128:
-        raise ValueError("slots must be a power of two from 2 to 128")
+    if slots not in (32, 64, 128):
+        raise ValueError("slots must be 32, 64 or 128")
     n, sizes = len(offsets) - 1, np.diff(offsets)
     signature = np.full((n, slots), np.iinfo(np.uint64).max, np.uint64)
     text = np.repeat(np.arange(n), sizes)
@@ -70,6 +72,27 @@ def band_keys(signature: np.ndarray, rows: int) -> np.ndarray:
     return mix((cut * seeds(7, rows)).sum(axis=2, dtype=np.uint64) + seeds(8, bands))
 
 
+def sketches(signature: np.ndarray) -> np.ndarray:
+    """The lowest two bits of every slot, packed into 64-bit values."""
+    low = (mix(signature) & np.uint64(3)).reshape(len(signature), -1, 32)
+    return (low << (np.arange(32, dtype=np.uint64) * np.uint64(SKETCH_BITS))).sum(axis=2, dtype=np.uint64)
+
+
+def unlike_slots(a: str, b: str, slots: int) -> Column:
+    """In how many slots two packed sketches, held in columns ``<name>0``, ``<name>1`` and so on, differ."""
+    total = F.lit(0)
+    for i in range(slots // 32):
+        odd = F.col(f"{a}{i}").bitwiseXOR(F.col(f"{b}{i}"))
+        total = total + F.bit_count(odd.bitwiseOR(F.shiftrightunsigned(odd, 1)).bitwiseAND(F.lit(0x5555555555555555)))
+    return total
+
+
+def most_unlike(percent: int, slots: int) -> int:
+    """How many slots may differ for two sets at the threshold, with four standard deviations to spare."""
+    differ = (1 - percent / 100) * (1 - 2**-SKETCH_BITS)
+    return int(np.ceil(slots * differ + 4 * np.sqrt(slots * differ * (1 - differ))))
+
+
 def _sets(batch: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray]:
     words, firsts = word_hashes(batch.column("text"), SPACED_WORD)
     return distinct_per_text(*shingle_hashes(words, firsts, width))
@@ -79,12 +102,14 @@ def _sign(batches: Iterator[pa.RecordBatch], width: int, slots: int, rows: int)
     for batch in batches:
         for part in text_slices(batch, "text"):
             values, offsets = _sets(part, width)
-            keys = band_keys(super_minhash(values, offsets, slots), rows)
+            signature = super_minhash(values, offsets, slots)
+            keys, packed = band_keys(signature, rows), sketches(signature)
             sums = [np.concatenate([[np.uint64(0)], np.cumsum(mix(values ^ s), dtype=np.uint64)]) for s in seeds(9, 2)]
             high, low = (pa.array((s[offsets[1:]] - s[offsets[:-1]]).view(np.int64)) for s in sums)
             bands = list_array(keys.reshape(-1).view(np.int64), np.arange(len(keys) + 1) * keys.shape[1])
-            columns = [part.column("row"), part.column("doc_id"), pa.array(np.diff(offsets)), high, low, bands]
-            yield pa.RecordBatch.from_arrays(columns, names=["row", "doc_id", "n_shingles", "set_high", "set_low", "bands"])
+            sketch = list_array(packed.reshape(-1).view(np.int64), np.arange(len(packed) + 1) * packed.shape[1])
+            columns = [part.column("row"), part.column("doc_id"), pa.array(np.diff(offsets)), high, low, bands, sketch]
+            yield pa.RecordBatch.from_arrays(columns, names=["row", "doc_id", "n_shingles", "set_high", "set_low", "bands", "sketch"])
 
 
 def _shingle_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
@@ -116,6 +141,22 @@ def numbered(docs: DataFrame) -> DataFrame:
     return docs.withColumn("row", F.monotonically_increasing_id())
 
 
+def _grouped(buckets: DataFrame, groups: DataFrame) -> DataFrame:
+    return buckets.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+
+
+def _largest(grouped: DataFrame, turn: int) -> DataFrame:
+    """Per bucket with several groups: the largest (``main``) and one member of it (``pivot``), another each turn.
+
+    Ties and members are settled by hashes of the nodes alone, so that buckets with the
+    same members agree and the pairs to check repeat instead of adding up.
+    """
+    parts = grouped.groupBy("band", "component").agg(F.count("*").alias("size"), F.min_by("node", F.xxhash64("node", F.lit(turn))).alias("pivot"))
+    order = F.struct("size", F.xxhash64("component"))
+    return parts.groupBy("band").agg(F.max_by(F.struct("component", "pivot"), order).alias("lead"), F.count("*").alias("parts")).where("parts > 1").select(
+        "band", F.col("lead.component").alias("main"), F.col("lead.pivot").alias("pivot"))
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, slots: int = 128, rows: int = 4) -> DataFrame:
     """Groups of documents linked, directly or through others, by a similarity of ``percent`` or more.
 
@@ -130,16 +171,17 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, slots: i
     doc_id counts as larger than any number. An empty table gives no rows.
 
     With the defaults two documents at the threshold share one of 32 bands with a
-    probability of 1 - 5e-8. Equal sets are merged before anything is compared. In a
-    bucket every member is checked against its smallest and largest member; members
-    that are still in different groups afterwards are checked with each other unless
-    both belong to the bucket's largest group. So no link that banding finds is lost
-    and a large group of copies never makes all its pairs.
+    probability of 1 - 5e-8. Equal sets are merged before anything is compared. Then a
+    few rounds check the members of each bucket that are outside its largest group
+    against one member of that group, each round another, which joins large groups of
+    copies without making all their pairs. What is still apart afterwards is checked
+    member by member, unless the signatures differ by more than four standard
+    deviations from what the threshold gives. Links are always confirmed on full sets.
     """
     spark = docs.sparkSession
     folder = stage_dir(spark, "near-duplicates", uuid.uuid4().hex)
     texts = numbered(docs.select("doc_id", "text")).select("row", F.col("doc_id").cast("long").alias("doc_id"), "text")
-    schema = "row long, doc_id long, n_shingles long, set_high long, set_low long, bands array<long>"
+    schema = "row long, doc_id long, n_shingles long, set_high long, set_low long, bands array<long>, sketch array<long>"
     signed = write_and_reload(texts.mapInArrow(partial(_sign, width=width, slots=slots, rows=rows), schema), f"{folder}/signatures")
 
     lead = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
@@ -148,27 +190,42 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, slots: i
         f"{folder}/sets",
     )
     banded = signed.join(sets.select(F.col("node").alias("row")), "row").select(F.explode("bands").alias("band"), F.col("row").alias("node"), "n_shingles")
-    ends = banded.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-    buckets = write_and_reload(banded.join(ends, "band"), f"{folder}/buckets")
-
-    members = buckets.select(F.col("node").alias("row")).distinct()
+    live = banded.groupBy("band").agg(F.count("*").alias("members")).where("members > 1").select("band")
+    buckets = write_and_reload(banded.join(live, "band"), f"{folder}/buckets")
+    members = buckets.select("node").distinct()
     shingles = write_and_reload(
-        texts.join(members, "row", "left_semi").select("row", "text").mapInArrow(partial(_shingle_sets, width=width), "node long, shingles array<long>"),
+        texts.join(members.withColumnRenamed("node", "row"), "row", "left_semi").select("row", "text")
+        .mapInArrow(partial(_shingle_sets, width=width), "node long, shingles array<long>"),
         f"{folder}/shingles",
     )
-    to_ends = buckets.select("node", F.explode(F.array("low", "high")).alias("end")).where("node != end").select(*_pair("node", "end")).distinct()
-    groups = connected_components(_verified(to_ends, shingles, percent), folder)
-
-    grouped = buckets.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    parts = grouped.groupBy("band", "component").agg(F.count("*").alias("size"))
-    mixed = parts.groupBy("band").agg(F.max_by("component", "size").alias("main"), F.count("*").alias("parts")).where("parts > 1").drop("parts")
-    apart = grouped.where("node != low and node != high").select("band", "node", "component", "n_shingles").join(mixed, "band")
-    few, all_ = apart.where("component != main").alias("few"), apart.alias("every")
-    between = few.join(all_, (F.col("few.band") == F.col("every.band")) & (F.col("few.component") != F.col("every.component"))
-                       & (100 * F.least("few.n_shingles", "every.n_shingles") >= percent * F.greatest("few.n_shingles", "every.n_shingles")))
-    found = _verified(between.select(*_pair("few.node", "every.node")).distinct(), shingles, percent)
-    links = groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(found)
-    groups = connected_components(links, folder)
+
+    groups = spark.createDataFrame([], "node long, component long")
+
+    def join_groups(pairs: DataFrame, name: str) -> tuple[DataFrame, bool]:
+        found = write_and_reload(_verified(pairs, shingles, percent), f"{folder}/links-{name}")
+        links = groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(found)
+        return (connected_components(links, folder), True) if found.head(1) else (groups, False)
+
+    for turn in range(ROUNDS):
+        grouped = _grouped(buckets, groups)
+        leads = _largest(grouped, turn)
+        tests = grouped.join(leads, "band").where("component != main").select(*_pair("node", "pivot")).distinct()
+        groups, more = join_groups(tests, str(turn))
+        if not more:
+            break
+
+    grouped = _grouped(buckets, groups)
+    words = [F.col("sketch")[i].alias(f"sketch{i}") for i in range(slots // 32)]
+    apart = write_and_reload(
+        grouped.join(_largest(grouped, ROUNDS).select("band", "main"), "band").join(signed.select(F.col("row").alias("node"), *words), "node"),
+        f"{folder}/apart",
+    )
+    few, every = apart.where("component != main").alias("few"), apart.alias("every")
+    between = few.join(every, (F.col("few.band") == F.col("every.band")) & (F.col("few.component") != F.col("every.component"))
+                       & (100 * F.least("few.n_shingles", "every.n_shingles") >= percent * F.greatest("few.n_shingles", "every.n_shingles"))
+                       & (unlike_slots("few.sketch", "every.sketch", slots) <= most_unlike(percent, slots)))
+    rest = write_and_reload(between.select(*_pair("few.node", "every.node")).distinct(), f"{folder}/rest")
+    groups, _ = join_groups(rest, "rest")
 
     placed = sets.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     leads = placed.groupBy("component").agg(F.min("lead").alias("group_lead"))
