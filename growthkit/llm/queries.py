@@ -9,9 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from growthkit.llm.byte_pairs import decode_tokens, encode_texts
+from growthkit.llm.fingerprints import compare_with_next
 from growthkit.llm.near_duplicates import near_duplicates
 from growthkit.llm.phrase_index import find_benchmark_passages
 from growthkit.llm.secrets import find_secrets, span_list
+from growthkit.llm.token_counts import count_tokens
 from growthkit.llm.toxicity import fit_toxicity, score_toxicity
 
 
@@ -73,3 +75,15 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", (F.length("tokens") / 4).cast("long").alias("n_tokens"),
         F.sha2("tokens", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fingerprint, compared with that of an edited form and of the next document."""
+    return compare_with_next(_table(spark, data_dir, "documents"))
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is longer than a 512-token context."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    counted = count_tokens(docs, tokenizer_file("byte_bpe_50k.json").decode())
+    return counted.withColumn("over_limit", F.col("n_tokens") > 512)
