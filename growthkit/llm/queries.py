@@ -12,6 +12,7 @@ from growthkit.llm.byte_pairs import decode_tokens, encode_texts
 from growthkit.llm.fingerprints import compare_with_next
 from growthkit.llm.near_duplicates import near_duplicates
 from growthkit.llm.phrase_index import find_benchmark_passages
+from growthkit.llm.repeated_passages import remove_repeated_passages
 from growthkit.llm.secrets import find_secrets, span_list
 from growthkit.llm.token_counts import count_tokens
 from growthkit.llm.toxicity import fit_toxicity, score_toxicity
@@ -87,3 +88,12 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     counted = count_tokens(docs, tokenizer_file("byte_bpe_50k.json").decode())
     return counted.withColumn("over_limit", F.col("n_tokens") > 512)
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the 200-byte passages that occur more than once in the corpus."""
+    found = remove_repeated_passages(_table(spark, data_dir, "documents"), length=200)
+    return found.select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"), "removed",
+    )

@@ -102,6 +102,14 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _POWERS[0], _POWERS[1]
 
 
+def rolling_sums(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Running sums ``s`` and factors ``f`` such that ``(s[b] - s[a]) * f[a]`` depends on bytes ``a`` to ``b`` alone."""
+    powers, inverses = _powers(len(data))
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_EXACT[data] * powers[:len(data)], out=sums[1:])
+    return sums, inverses
+
+
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold: bool = False) -> np.ndarray:
     """64-bit hashes of the byte spans ``[start, end)``, given in ascending order; ``fold`` ignores the case of A-Z.
 
