@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from growthkit.llm.byte_pairs import decode_tokens, encode_texts
 from growthkit.llm.fingerprints import compare_with_next
+from growthkit.llm.license_scan import find_licenses
 from growthkit.llm.near_duplicates import near_duplicates
 from growthkit.llm.phrase_index import find_benchmark_passages
 from growthkit.llm.repeated_passages import remove_repeated_passages
@@ -97,3 +98,9 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"), "removed",
     )
+
+
+def licenses_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's licence notices, with their places, and the distinct licences they name."""
+    found = find_licenses(_table(spark, data_dir, "documents"))
+    return found.select("doc_id", F.size("licenses").cast("long").alias("n_notices"), F.array_sort(F.array_distinct("licenses.license")).alias("names"), "licenses")
