@@ -5,7 +5,13 @@ the difference-cover construction, only suffixes at sampled places are named fir
 for any two places some step of less than ``PERIOD`` bytes leads both to sampled
 ones, so two equal passages always have equal names there. Places with a sample near
 whose name occurs again are then merged in by their full prefixes, and equal
-neighbours in sorted order are the repeats. Names are 64-bit hashes.
+neighbours in sorted order are the repeats.
+
+Names are hashes, dealt to buckets that hold a bounded part of the corpus. Within its
+bucket a full prefix has seven bytes, so a single one is taken for a repeat less than
+once in ten billion, whatever the corpus size; a sample has four, since a false match
+there only leads to one more prefix to compare. Slices of text get back one bit per
+name, not the names.
 """
 
 from __future__ import annotations
@@ -25,11 +31,11 @@ PERIOD = 133
 COVER = (0, 1, 3, 12, 20, 34, 38, 81, 88, 94, 104, 109)
 """A perfect difference set: each step from 1 to 132 is the difference of one pair modulo 133."""
 SLICE = 2 << 20
+SAMPLE_BYTES, FULL_BYTES = 4, 7
 BUCKET_BYTES = 8 << 20
 
 _SAMPLED = np.zeros(PERIOD, bool)
 _SAMPLED[list(COVER)] = True
-MASK = (1 << 22) - 1
 
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -38,14 +44,14 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batch, "text", SLICE):
             data, offsets = text_bytes(part.column("text"))
             yield pa.RecordBatch.from_arrays(
-                [pa.array([number]), pa.array([part.column("doc_id").to_pylist()], pa.list_(pa.int64())), pa.array([offsets[1:]], pa.list_(pa.int64())), pa.array([data.tobytes()], pa.binary())],
-                names=["slice", "doc_ids", "ends", "data"])
+                [pa.array([number]), pa.array([part.column("doc_id").to_pylist()], pa.list_(pa.int64())), pa.array([offsets[1:]], pa.list_(pa.int64())),
+                 pa.array([pa.compress(data.tobytes(), "zstd", asbytes=True)], pa.binary())], names=["slice", "doc_ids", "ends", "data"])
             number += 1
 
 
 def _unpacked(batch: pa.RecordBatch, i: int) -> tuple[np.ndarray, np.ndarray]:
-    data = np.frombuffer(batch.column("data")[i].as_py(), np.uint8)
-    return data, np.concatenate([[0], batch.column("ends")[i].values.to_numpy()]).astype(np.int64)
+    offsets = np.concatenate([[0], batch.column("ends")[i].values.to_numpy()]).astype(np.int64)
+    return np.frombuffer(pa.decompress(batch.column("data")[i].as_py(), int(offsets[-1]), "zstd", asbytes=True), np.uint8), offsets
 
 
 def _hashes(data: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
@@ -74,74 +80,83 @@ def _samples(data: np.ndarray, offsets: np.ndarray, length: int) -> np.ndarray:
     return np.flatnonzero(sampled & _room(offsets, length - PERIOD + 1))
 
 
-def _known(hashes: np.ndarray, repeated: list[bytes] | None) -> np.ndarray:
-    """Which hashes are among the repeated ones."""
-    known = np.zeros(len(hashes), bool)
-    if repeated:
-        values = np.sort(np.frombuffer(b"".join(repeated), np.uint64))
-        mask = np.zeros(MASK + 1, bool)
-        mask[(values & np.uint64(MASK)).astype(np.int64)] = True
-        at = np.flatnonzero(mask[(hashes & np.uint64(MASK)).astype(np.int64)])
-        found = np.minimum(np.searchsorted(values, hashes[at]), len(values) - 1)
-        known[at[values[found] == hashes[at]]] = True
-    return known
+def _cuts(values: np.ndarray, buckets: int) -> np.ndarray:
+    """Where each bucket's part of the ascending hashes begins, and the end."""
+    bucket = ((values >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+    return np.searchsorted(bucket, np.arange(buckets + 1))
 
 
-def _candidates(data: np.ndarray, offsets: np.ndarray, repeated: list[bytes] | None, length: int) -> np.ndarray:
+def _dealt(number: int, hashes: np.ndarray, buckets: int, size: int) -> pa.RecordBatch:
+    """A slice's names by bucket, each once, with a bit that tells whether the slice holds it more often."""
+    values, counts = np.unique(hashes, return_counts=True)
+    cuts = _cuts(values, buckets)
+    names, more = values.view(np.uint8).reshape(-1, 8)[:, :size], counts > 1
+    full = np.flatnonzero(np.diff(cuts))
+    parts = [slice(cuts[b], cuts[b + 1]) for b in full]
+    return pa.RecordBatch.from_arrays([pa.array(full), pa.array(np.full(len(full), number)), pa.array([names[p].tobytes() for p in parts], pa.binary()),
+                                       pa.array([np.packbits(more[p]).tobytes() for p in parts], pa.binary())], names=["bucket", "slice", "names", "more"])
+
+
+def _repeats(group: pa.Table, size: int) -> pa.Table:
+    """For each slice, one bit per name: whether it occurs at least twice in the bucket."""
+    packed = np.frombuffer(b"".join(group.column("names").to_pylist()), np.uint8).reshape(-1, size)
+    names = np.zeros((len(packed), 8), np.uint8)
+    names[:, :size] = packed
+    names = names.view(np.uint64).ravel()
+    ends = np.cumsum([len(n) // size for n in group.column("names").to_pylist()])
+    again = np.concatenate([np.unpackbits(np.frombuffer(m, np.uint8), count=n) for m, n in zip(group.column("more").to_pylist(), np.diff(ends, prepend=0).tolist())]).astype(bool)
+    order = np.argsort(names)
+    same = names[order[1:]] == names[order[:-1]]
+    again[order[1:][same]] = True
+    again[order[:-1][same]] = True
+    bits = [np.packbits(part).tobytes() for part in np.split(again, ends[:-1])]
+    return pa.table({"slice": group.column("slice"), "bucket": group.column("bucket"), "bits": pa.array(bits, pa.binary())})
+
+
+def _known(hashes: np.ndarray, repeated: list[dict], buckets: int) -> np.ndarray:
+    """Which of a slice's hashes have repeated names."""
+    values, at = np.unique(hashes, return_inverse=True)
+    cuts, known = _cuts(values, buckets), np.zeros(len(values), bool)
+    for found in repeated or ():
+        part = slice(cuts[found["bucket"]], cuts[found["bucket"] + 1])
+        known[part] = np.unpackbits(np.frombuffer(found["bits"], np.uint8), count=part.stop - part.start)
+    return known[at]
+
+
+def _candidates(data: np.ndarray, offsets: np.ndarray, repeated: list[dict], length: int, buckets: int) -> np.ndarray:
     """Places from which fewer than ``PERIOD`` steps lead to a sampled suffix with a repeated name."""
     samples = _samples(data, offsets, length)
     again = np.zeros(len(data) + PERIOD + 1, np.int32)
-    again[samples[_known(_hashes(data, samples, length - PERIOD + 1), repeated)] + 1] = 1
+    again[samples[_known(_hashes(data, samples, length - PERIOD + 1), repeated, buckets)] + 1] = 1
     before = np.cumsum(again)
     return np.flatnonzero((before[PERIOD:PERIOD + len(data)] > before[:len(data)]) & _room(offsets, length))
 
 
-def _dealt(number: int, hashes: np.ndarray, buckets: int) -> pa.RecordBatch | None:
-    """Hashes of a slice by bucket, each once, or twice if it occurs in the slice more often."""
-    values, counts = np.unique(hashes, return_counts=True)
-    values = np.repeat(values, np.minimum(counts, 2))
-    bucket = ((values >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
-    cuts = np.searchsorted(bucket, np.arange(buckets + 1))
-    full = np.flatnonzero(np.diff(cuts))
-    return pa.RecordBatch.from_arrays([pa.array(full), pa.array(np.full(len(full), number)), pa.array([values[cuts[b]:cuts[b + 1]].tobytes() for b in full], pa.binary())],
-                                      names=["bucket", "slice", "hashes"])
+def _sample_names(batches: Iterator[pa.RecordBatch], length: int, buckets: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for i in range(batch.num_rows):
+            data, offsets = _unpacked(batch, i)
+            yield _dealt(batch.column("slice")[i].as_py(), _hashes(data, _samples(data, offsets, length), length - PERIOD + 1), buckets, SAMPLE_BYTES)
 
 
-def _names(batches: Iterator[pa.RecordBatch], length: int, buckets: int, merged: bool) -> Iterator[pa.RecordBatch]:
+def _full_names(batches: Iterator[pa.RecordBatch], length: int, buckets: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for i in range(batch.num_rows):
             data, offsets = _unpacked(batch, i)
-            if merged:
-                hashes = _hashes(data, _candidates(data, offsets, batch.column("repeated")[i].as_py(), length), length)
-            else:
-                hashes = _hashes(data, _samples(data, offsets, length), length - PERIOD + 1)
-            yield _dealt(batch.column("slice")[i].as_py(), hashes, buckets)
-
-
-def _repeats(group: pa.Table) -> pa.Table:
-    """Of each slice's hashes, those that occur at least twice in the bucket."""
-    own = [np.frombuffer(h, np.uint64) for h in group.column("hashes").to_pylist()]
-    values = np.sort(np.concatenate(own))
-    twice = np.unique(values[1:][values[1:] == values[:-1]])
-    if not len(twice):
-        return pa.table({"slice": pa.array([], pa.int64()), "hashes": pa.array([], pa.binary())})
-    kept = []
-    for hashes in own:
-        hashes = np.unique(hashes)
-        kept.append(hashes[twice[np.minimum(np.searchsorted(twice, hashes), len(twice) - 1)] == hashes].tobytes())
-    return pa.table({"slice": group.column("slice"), "hashes": pa.array(kept, pa.binary())})
-
-
-def _cut(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+            places = _candidates(data, offsets, batch.column("samples")[i].as_py(), length, buckets)
+            yield _dealt(batch.column("slice")[i].as_py(), _hashes(data, places, length), buckets, FULL_BYTES)
+
+
+def _cut(batches: Iterator[pa.RecordBatch], length: int, buckets: int) -> Iterator[pa.RecordBatch]:
     spans = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
     for batch in batches:
         for i in range(batch.num_rows):
             data, offsets = _unpacked(batch, i)
-            places = np.flatnonzero(_room(offsets, length))
-            places = places[_known(_hashes(data, places, length), batch.column("repeated")[i].as_py())]
+            places = _candidates(data, offsets, batch.column("samples")[i].as_py(), length, buckets)
+            places = places[_known(_hashes(data, places, length), batch.column("prefixes")[i].as_py(), buckets)]
             change = np.zeros(len(data) + 1, np.int32)
             change[places] += 1
-            np.add.at(change, places + length, -1)
+            change[places + length] -= 1
             gone = np.cumsum(change[:-1]) > 0
             removed, kept = [], []
             for a, b in zip(offsets[:-1], offsets[1:]):
@@ -168,9 +183,11 @@ def remove_repeated_passages(docs: DataFrame, length: int = 200) -> DataFrame:
     buckets = int(total // BUCKET_BYTES) + 1
     sliced = texts.mapInArrow(_slices, "slice long, doc_ids array<long>, ends array<long>, data binary")
 
-    def repeated(source: DataFrame, merged: bool) -> DataFrame:
-        dealt = source.mapInArrow(partial(_names, length=length, buckets=buckets, merged=merged), "bucket long, slice long, hashes binary")
-        found = dealt.groupBy("bucket").applyInArrow(_repeats, "slice long, hashes binary")
-        return sliced.join(found.where("length(hashes) > 0").groupBy("slice").agg(F.collect_list("hashes").alias("repeated")), "slice", "left")
+    def repeated(source: DataFrame, names, size: int, column: str) -> DataFrame:
+        dealt = source.mapInArrow(partial(names, length=length, buckets=buckets), "bucket long, slice long, names binary, more binary")
+        found = dealt.groupBy("bucket").applyInArrow(lambda group: _repeats(group, size), "slice long, bucket long, bits binary")
+        return source.join(found.groupBy("slice").agg(F.collect_list(F.struct("bucket", "bits")).alias(column)), "slice", "left")
 
-    return repeated(repeated(sliced, False), True).mapInArrow(partial(_cut, length=length), "doc_id long, n_bytes long, removed array<struct<start:long,end:long>>, kept binary")
+    sampled = repeated(sliced, _sample_names, SAMPLE_BYTES, "samples")
+    return repeated(sampled, _full_names, FULL_BYTES, "prefixes").mapInArrow(
+        partial(_cut, length=length, buckets=buckets), "doc_id long, n_bytes long, removed array<struct<start:long,end:long>>, kept binary")
