@@ -80,43 +80,54 @@ def _samples(data: np.ndarray, offsets: np.ndarray, length: int) -> np.ndarray:
     return np.flatnonzero(sampled & _room(offsets, length - PERIOD + 1))
 
 
-def _cuts(values: np.ndarray, buckets: int) -> np.ndarray:
-    """Where each bucket's part of the ascending hashes begins, and the end."""
-    bucket = ((values >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
-    return np.searchsorted(bucket, np.arange(buckets + 1))
+def _cuts(values: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where each bucket's part of the ascending hashes begins, and the hashes' places within their buckets."""
+    half, low, count = np.uint64(32), np.uint64((1 << 32) - 1), np.uint64(buckets)
+    rest = (values & low) * count
+    full = (values >> half) * count + (rest >> half)
+    return np.searchsorted(full >> half, np.arange(buckets + 1, dtype=np.uint64)), (full & low) << half | (rest & low)
+
+
+def _packed(names: np.ndarray, size: int) -> bytes:
+    """Ascending names of ``size`` bytes as the steps between them, whose high bytes are mostly zero."""
+    steps = np.diff(names, prepend=np.uint64(0))
+    return pa.compress(steps.view(np.uint8).reshape(-1, 8)[:, :size].T.tobytes(), "zstd", asbytes=True)
+
+
+def _names(packed: bytes, count: int, size: int) -> np.ndarray:
+    steps = np.zeros((count, 8), np.uint8)
+    steps[:, :size] = np.frombuffer(pa.decompress(packed, count * size, "zstd", asbytes=True), np.uint8).reshape(size, count).T
+    return np.cumsum(steps.view(np.uint64).ravel(), dtype=np.uint64)
 
 
 def _dealt(number: int, hashes: np.ndarray, buckets: int, size: int) -> pa.RecordBatch:
     """A slice's names by bucket, each once, with a bit that tells whether the slice holds it more often."""
     values, counts = np.unique(hashes, return_counts=True)
-    cuts = _cuts(values, buckets)
-    names, more = values.view(np.uint8).reshape(-1, 8)[:, :size], counts > 1
+    cuts, within = _cuts(values, buckets)
+    names, more = within >> np.uint64(64 - 8 * size), counts > 1
     full = np.flatnonzero(np.diff(cuts))
     parts = [slice(cuts[b], cuts[b + 1]) for b in full]
-    return pa.RecordBatch.from_arrays([pa.array(full), pa.array(np.full(len(full), number)), pa.array([names[p].tobytes() for p in parts], pa.binary()),
-                                       pa.array([np.packbits(more[p]).tobytes() for p in parts], pa.binary())], names=["bucket", "slice", "names", "more"])
+    return pa.RecordBatch.from_arrays([pa.array(full), pa.array(np.full(len(full), number)), pa.array(np.diff(cuts)[full]), pa.array([_packed(names[p], size) for p in parts], pa.binary()),
+                                       pa.array([np.packbits(more[p]).tobytes() for p in parts], pa.binary())], names=["bucket", "slice", "count", "names", "more"])
 
 
 def _repeats(group: pa.Table, size: int) -> pa.Table:
     """For each slice, one bit per name: whether it occurs at least twice in the bucket."""
-    packed = np.frombuffer(b"".join(group.column("names").to_pylist()), np.uint8).reshape(-1, size)
-    names = np.zeros((len(packed), 8), np.uint8)
-    names[:, :size] = packed
-    names = names.view(np.uint64).ravel()
-    ends = np.cumsum([len(n) // size for n in group.column("names").to_pylist()])
-    again = np.concatenate([np.unpackbits(np.frombuffer(m, np.uint8), count=n) for m, n in zip(group.column("more").to_pylist(), np.diff(ends, prepend=0).tolist())]).astype(bool)
+    _, _, counts, packed, more = (column.to_pylist() for column in group.select(["bucket", "slice", "count", "names", "more"]).columns)
+    names = np.concatenate([_names(n, count, size) for n, count in zip(packed, counts)])
+    again = np.concatenate([np.unpackbits(np.frombuffer(m, np.uint8), count=count) for m, count in zip(more, counts)]).astype(bool)
     order = np.argsort(names)
     same = names[order[1:]] == names[order[:-1]]
     again[order[1:][same]] = True
     again[order[:-1][same]] = True
-    bits = [np.packbits(part).tobytes() for part in np.split(again, ends[:-1])]
+    bits = [np.packbits(part).tobytes() for part in np.split(again, np.cumsum(counts)[:-1])]
     return pa.table({"slice": group.column("slice"), "bucket": group.column("bucket"), "bits": pa.array(bits, pa.binary())})
 
 
 def _known(hashes: np.ndarray, repeated: list[dict], buckets: int) -> np.ndarray:
     """Which of a slice's hashes have repeated names."""
     values, at = np.unique(hashes, return_inverse=True)
-    cuts, known = _cuts(values, buckets), np.zeros(len(values), bool)
+    cuts, known = _cuts(values, buckets)[0], np.zeros(len(values), bool)
     for found in repeated or ():
         part = slice(cuts[found["bucket"]], cuts[found["bucket"] + 1])
         known[part] = np.unpackbits(np.frombuffer(found["bits"], np.uint8), count=part.stop - part.start)
@@ -184,7 +195,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 200) -> DataFrame:
     sliced = texts.mapInArrow(_slices, "slice long, doc_ids array<long>, ends array<long>, data binary")
 
     def repeated(source: DataFrame, names, size: int, column: str) -> DataFrame:
-        dealt = source.mapInArrow(partial(names, length=length, buckets=buckets), "bucket long, slice long, names binary, more binary")
+        dealt = source.mapInArrow(partial(names, length=length, buckets=buckets), "bucket long, slice long, count long, names binary, more binary")
         found = dealt.groupBy("bucket").applyInArrow(lambda group: _repeats(group, size), "slice long, bucket long, bits binary")
         return source.join(found.groupBy("slice").agg(F.collect_list(F.struct("bucket", "bits")).alias(column)), "slice", "left")
 
