@@ -111,12 +111,14 @@ def redact_secrets(docs: DataFrame, placeholder: str = "[REDACTED]") -> DataFram
     Names of assigned variables and the text around stay. Texts without findings,
     null ones included, and all other columns are unchanged.
     """
-    found = find_secrets(docs).withColumnRenamed("secrets", "_secrets")
-    hidden = F.transform("_secrets", lambda s: F.struct(s.value.alias("start"), s.end.alias("end")))
-    found = found.withColumn("_hidden", F.when(F.size("_secrets") > 0, _scopes(F.array_sort(hidden), 0)))
+    others = F.struct(F.lit(None).alias("text"), *(F.col(f"`{c}`") for c in docs.columns if c != "text"))
+    found = find_secrets(docs.select("text", others.alias("_others")))
+    hidden = F.transform("secrets", lambda s: F.struct(s.value.alias("start"), s.end.alias("end")))
+    found = found.withColumn("_hidden", F.when(F.size("secrets") > 0, _scopes(F.array_sort(hidden), 0)))
     kept = F.transform("_hidden", lambda s, i: F.substring(
         F.col("text"), F.when(i > 0, F.try_element_at(F.col("_hidden"), F.greatest(i, F.lit(1))).end).otherwise(0) + 1,
         s.start - F.when(i > 0, F.try_element_at(F.col("_hidden"), F.greatest(i, F.lit(1))).end).otherwise(0)))
     rest = F.substring(F.col("text"), F.element_at("_hidden", -1).end + 1, F.length("text"))
     clean = F.concat(F.array_join(kept, placeholder), F.lit(placeholder), rest)
-    return found.withColumn("text", F.when(F.size("_secrets") > 0, clean).otherwise(F.col("text"))).select(*docs.columns)
+    text = F.when(F.size("secrets") > 0, clean).otherwise(F.col("text"))
+    return found.select(*((text if c == "text" else F.col("_others").getField(c)).alias(c) for c in docs.columns))
