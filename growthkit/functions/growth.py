@@ -74,6 +74,6 @@ def lms_zscore(
     return joined.withColumn(out, z).drop("_lms_sex", "_lms_age", "_lms_l", "_lms_m", "_lms_s")
 
 
-def label_below(c: Column | str, cutoff: float = presets.STUNTING_CUTOFF) -> Column:
+def label_below(c: Column | str, cutoff: float = presets.LOW_HAZ_CUTOFF) -> Column:
     """1 when strictly below ``cutoff``, 0 otherwise; null stays null."""
     return (_col(c) < F.lit(cutoff)).cast("int")

@@ -136,9 +136,9 @@ def roc_auc(scored: DataFrame, by: Sequence[str], label: str = "label", prob: st
     agg = ranked.groupBy(*by).agg(
         F.sum("pos").alias("positives"),
         F.sum("neg").alias("negatives"),
-        F.sum(F.col("pos") * (below + F.col("neg") * F.lit(0.5))).alias("_pairs"),
+        F.sum(F.col("pos").cast("double") * (below + F.col("neg") * F.lit(0.5))).alias("_pairs"),
     )
-    auc = F.when((F.col("positives") > 0) & (F.col("negatives") > 0), F.col("_pairs") / (F.col("positives") * F.col("negatives")).cast("double"))
+    auc = F.when((F.col("positives") > 0) & (F.col("negatives") > 0), F.col("_pairs") / (F.col("positives").cast("double") * F.col("negatives")))
     return agg.select(*by, F.col("positives").cast("bigint"), F.col("negatives").cast("bigint"), auc.alias("auc"))
 
 
@@ -218,6 +218,9 @@ def threshold_sweep(scored: DataFrame, thresholds: Sequence[str], label: str = "
     applied to that small table rather than to every row.
     """
     counts = score_counts(scored, by, label, prob)
+    if not by:  # an empty table still gets one row per threshold
+        none = scored.sparkSession.range(1).select(F.lit(None).cast("double").alias(prob), F.lit(0).cast("long").alias("pos"), F.lit(0).cast("long").alias("neg"))
+        counts = counts.unionByName(none)
     grid = F.array(*[F.lit(float(t)) for t in thresholds])
     at = counts.select(*by, prob, "pos", "neg", F.explode(grid).alias("threshold"))
     hit = F.col(prob) >= F.col("threshold")

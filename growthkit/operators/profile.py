@@ -201,7 +201,7 @@ def density_curve(df: DataFrame, col: str, grid: int = 200) -> DataFrame:
     spread = counts.withColumn("_k", F.lit(1)).join(F.broadcast(stats.withColumn("_k", F.lit(1))), "_k")
     spread = spread.select("x", "c", "n", "h", "lo", step.alias("step"), F.explode(F.sequence(F.lit(1), F.lit(grid))).alias("point"))
     spread = spread.withColumn("g", F.col("lo") + (F.col("point") - 1) * F.col("step"))
-    kernel = F.exp(-F.pow((F.col("g") - F.col("x")) / F.col("h"), 2) / 2) / F.lit(math.sqrt(2 * math.pi))
+    kernel = F.exp(-F.pow((F.col("g") - F.col("x")) / F.nullif(F.col("h"), F.lit(0.0)), 2) / 2) / F.lit(math.sqrt(2 * math.pi))
     dens = spread.groupBy("point").agg(
         F.first("g").alias("x"), F.first("n").alias("n"), F.first("h").alias("h"), F.sum(F.col("c") * kernel).alias("_s")
     )

@@ -36,7 +36,7 @@ def first_arrival(requests: DataFrame, id_col: str = "request_id", time_col: str
 
 
 # Text of a JSON number token as the parser renders it (sign, digits, fraction, exponent).
-NUMBER_TOKEN = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+NUMBER_TOKEN = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 
 def _sql_text(value: str) -> str:
@@ -55,25 +55,27 @@ def enforce_contract(requests: DataFrame, features: Sequence[str] = presets.FEAT
     value's text (numbers as number text, strings without quotes). Text that
     is a plain decimal number is good either way; other number-looking text
     (a sign or an exponent) is good only when the payload did not quote it.
+    The parser stops after the first value, so the text must also parse inside a
+    list and inside an object, which only a single whole value does.
     Each step is its own projection and every derived value is computed once
     per row. The expressions are written as SQL text so that building the
     plan costs one call per column.
     """
     keep = [f"`{c}`" for c in requests.columns]
     p = f"`{payload}`"
-    plain, token = _sql_text(PLAIN_DECIMAL), _sql_text(NUMBER_TOKEN)
+    plain, token, opening = _sql_text(PLAIN_DECIMAL), _sql_text(NUMBER_TOKEN), _sql_text(r"^[ \t\r\n]*\{")
     df = requests.selectExpr(
         *keep,
         f"from_json({p}, 'map<string,string>') AS _m",
-        f"coalesce(try_parse_json({p}) IS NOT NULL AND startswith(ltrim({p}), '{{'), false) AS _is_obj",
+        f"coalesce({p} RLIKE {opening} AND try_parse_json('[' || {p} || ']') IS NOT NULL AND try_parse_json('{{\"_\":' || {p} || '}}') IS NOT NULL, false) AS _is_obj",
     )
     df = df.selectExpr(*keep, "_is_obj", *[f"element_at(_m, '{f}') AS `_t_{f}`" for f in features])
     kinds = []
     for f in features:
-        quoted = _sql_text('"' + f + r'"\s*:\s*"')
+        quoted = f"schema_of_variant(try_variant_get(try_parse_json({p}), '$.{f}', 'variant')) = 'STRING'"
         kinds.append(
             f"CASE WHEN `_t_{f}` IS NULL THEN 0 WHEN `_t_{f}` RLIKE {plain} THEN 1 "
-            f"WHEN `_t_{f}` RLIKE {token} AND NOT {p} RLIKE {quoted} THEN 1 ELSE 2 END AS `_c_{f}`"
+            f"WHEN `_t_{f}` RLIKE {token} AND NOT {quoted} THEN 1 ELSE 2 END AS `_c_{f}`"
         )
     df = df.selectExpr(*keep, "_is_obj", *[f"`_t_{f}`" for f in features], *kinds)
     df = df.selectExpr(
@@ -82,7 +84,7 @@ def enforce_contract(requests: DataFrame, features: Sequence[str] = presets.FEAT
     )
     goods = []
     for f in features:
-        whole = "" if f in presets.FRACTIONAL_FEATURES else f" AND `_x_{f}` = floor(`_x_{f}`)"
+        whole = "" if f in presets.FRACTIONAL_FEATURES else f" AND `_x_{f}` = rint(`_x_{f}`)"
         goods.append(f"coalesce(`_x_{f}` IS NOT NULL AND NOT isnan(`_x_{f}`){whole}, false) AS `_g_{f}`")
     df = df.selectExpr(*keep, "_is_obj", *[f"`_c_{f}`" for f in features], *[f"`_x_{f}`" for f in features], *goods)
     errors = ", ".join(

@@ -146,7 +146,7 @@ STANDING_MARK = "Standing"
 LYING_MARK = "Lying"
 MONTH_CEILING = 98
 YEAR_CEILING = 9000
-STUNTING_CUTOFF = -2.0
+LOW_HAZ_CUTOFF = -2.0
 PLAUSIBLE_Z = (-6.0, 6.0)
 ADULT_HEIGHT_RANGE = (100.0, 250.0)
 COHORT_AGE_RANGE = (0.0, 4.0)

@@ -76,7 +76,7 @@ REFERENCE_TABLES: dict[str, T.StructType] = {
 ALL_TABLES: dict[str, T.StructType] = {**SURVEY_MODULES, **REFERENCE_TABLES}
 
 # Seven-digit household identifier.
-HOUSEHOLD_ID_PATTERN = r"^[0-9]{7}$"
+HOUSEHOLD_ID_PATTERN = r"^[0-9]{7}\z"
 
 
 class SchemaMismatch(ValueError):
