@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from functools import partial
+from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -84,6 +85,68 @@ class Templates:
                 yield at * block, min((at + 3) * block, len(shingles)), template
 
 
+def _copies(kinds: list[int], places: list[int], size: int, share: float) -> Iterator[tuple[int, int]]:
+    """Ranges of ``places`` that hold copies of a notice of ``size`` shingles; ``kinds`` says which shingle is where.
+
+    Each copy is the shortest range with the most distinct shingles, first among those
+    up to a quarter longer than the notice, then among all. What lies before and after
+    it is searched in the same way.
+    """
+    waiting = [(0, len(places))]
+    while waiting:
+        low, high = waiting.pop()
+        if high - low < share * size:
+            continue
+        for reach in (size * 5 / 4, np.inf):
+            counts: dict[int, int] = {}
+            best, start = (0, 0.0, low, low), low
+            for at in range(low, high):
+                counts[kinds[at]] = counts.get(kinds[at], 0) + 1
+                while places[at] - places[start] >= reach or counts[kinds[start]] > 1:
+                    counts[kinds[start]] -= 1
+                    if not counts[kinds[start]]:
+                        del counts[kinds[start]]
+                    start += 1
+                best = max(best, (len(counts), float(places[start] - places[at]), start, at + 1))
+            if best[0] / size >= share:
+                yield best[2], best[3]
+                waiting += [(low, best[2]), (best[3], high)]
+                break
+
+
+def _passages(copies: set[tuple[int, int, int]], shingles: np.ndarray, templates: Templates, share: float) -> list[tuple[int, int, int, float]]:
+    """Template, first and last shingle and containment of each passage of one text.
+
+    ``copies`` has the first three for all copies found in any window. Where several lie
+    on the same words, the one with the most shingles keeps them, and others stay only if
+    enough of theirs lie elsewhere.
+    """
+    waiting: list[tuple[int, int, int, int, int]] = []
+    taken: set[int] = set()
+    kept = []
+
+    def free(template: int, first: int, last: int) -> tuple[int, list[int]]:
+        places = first + np.flatnonzero(np.isin(shingles[first:last + 1], templates.sets[template]))
+        left = [p for p in places.tolist() if p not in taken]
+        return len(set(shingles[left].tolist())), left
+
+    def offer(held: int, template: int, first: int, last: int) -> None:
+        if held / len(templates.sets[template]) >= share:
+            heappush(waiting, (-held, last - first, template, first, last))
+
+    for copy in copies:
+        offer(free(*copy)[0], *copy)
+    while waiting:
+        most, _, template, first, last = heappop(waiting)
+        held, places = free(template, first, last)
+        if held == -most:
+            kept.append((template, first, last, len(np.intersect1d(shingles[first:last + 1], templates.sets[template])) / len(templates.sets[template])))
+            taken.update(places)
+        else:
+            offer(held, template, first, last)
+    return kept
+
+
 def _scan(batches: Iterator[pa.RecordBatch], notices: Sequence[tuple[str, str]], share: float) -> Iterator[pa.RecordBatch]:
     templates = Templates(notices)
     for batch in batches:
@@ -114,6 +177,32 @@ def _scan(batches: Iterator[pa.RecordBatch], notices: Sequence[tuple[str, str]],
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(rows, FOUND)], names=["doc_id", "licenses"])
 
 
+def _scan(batches: Iterator[pa.RecordBatch], notices: Sequence[tuple[str, str]], share: float) -> Iterator[pa.RecordBatch]:
+    templates = Templates(notices)
+    for batch in batches:
+        for part in text_slices(batch, "text"):
+            shingles, firsts, words, spans, offsets = _shingles(part.column("text"))
+            found: list[set[tuple[int, int, int]]] = [set() for _ in range(part.num_rows)]
+            for start, end, template in templates.candidates(shingles) if templates.levels else ():
+                wanted = templates.sets[template]
+                while start < end:
+                    text = int(np.searchsorted(firsts, start, side="right")) - 1
+                    stop = min(end, int(firsts[text + 1]))
+                    own = shingles[start:stop]
+                    kinds = np.minimum(np.searchsorted(wanted, own), len(wanted) - 1)
+                    places = np.flatnonzero(wanted[kinds] == own)
+                    if len(np.unique(kinds[places])) / len(wanted) >= share:
+                        for low, high in _copies(kinds[places].tolist(), places.tolist(), len(wanted), share):
+                            found[text].add((template, start + int(places[low]), start + int(places[high - 1])))
+                    start = stop
+            rows = []
+            for text, copies in enumerate(found):
+                to_word, base = int(words[text] - firsts[text]), int(offsets[text])
+                rows.append(sorted(({"license": templates.names[t], "start": int(spans[0, a + to_word]) - base, "end": int(spans[1, b + to_word + WIDTH - 1]) - base, "containment": held}
+                                    for t, a, b, held in _passages(copies, shingles, templates, share)), key=lambda f: (f["start"], f["end"], f["license"])))
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(rows, FOUND)], names=["doc_id", "licenses"])
+
+
 def find_licenses(docs: DataFrame, notices: Sequence[tuple[str, str]] = NOTICES, share: float = 0.8) -> DataFrame:
     """Licence notices in every text, one row per document.
 
@@ -122,9 +211,10 @@ def find_licenses(docs: DataFrame, notices: Sequence[tuple[str, str]] = NOTICES,
     (licence, text) pairs of five words or more that every task holds in memory; a
     notice counts as found where a window holds ``share`` of its shingles. Returns
     ``doc_id`` and ``licenses``: licence, byte span and containment of each passage, by
-    place. Copies of one notice that share a window form one passage; a short notice
-    within a longer one is reported beside it. Null and empty texts have none, repeated
-    rows stay, and an empty table gives no rows.
+    place. Each copy is a passage of its own. Where several notices match the same words,
+    only the one with the most shingles there is reported, so a short notice within a
+    longer one is not. Null and empty texts have none, repeated rows stay, and an empty
+    table gives no rows.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     return texts.mapInArrow(partial(_scan, notices=list(notices), share=share), "doc_id long, licenses array<struct<license:string,start:long,end:long,containment:double>>")

@@ -3,6 +3,7 @@ import re
 
 import pytest
 
+from growthkit.llm.license_notices import NOTICES
 from growthkit.llm.license_scan import find_licenses
 from growthkit.llm.phrase_index import find_benchmark_passages
 from growthkit.llm.repeated_passages import remove_repeated_passages
@@ -75,3 +76,17 @@ def test_licence_notices_are_found_with_their_places(corpus, prose):
     assert find_licenses(corpus([])).count() == 0
     with pytest.raises(Exception, match="5 words"):
         find_licenses(corpus([(1, "a")]), [("short", "two words")]).collect()
+
+
+def test_each_licence_is_named_by_its_own_header_or_text(corpus, prose):
+    header = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by the "
+              "Free Software Foundation; either version {} of the License, or (at your option) any later version.")
+    headers = {"GPL-2.0": ("General Public License", "2"), "GPL-3.0": ("General Public License", "3"), "LGPL-2.1": ("Lesser General Public License", "2.1"),
+               "LGPL-3.0": ("Lesser General Public License", "3"), "AGPL-3.0": ("Affero General Public License", "3")}
+    texts = {name: text for name, text in NOTICES if len(text) > 500}
+    cases = [([name], header.format(*of)) for name, of in headers.items()] + [([name], f"{prose(50)} {text} {prose(50)}") for name, text in texts.items()]
+    cases += [(list(headers), "\n".join(header.format(*of) for of in headers.values())), (["MIT", "MIT"], "Released under the MIT License. Released under the MIT License."),
+              (["CC-BY-SA-4.0"], "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+              (["BSD-3-Clause"], texts["BSD-3-Clause"].replace("the copyright holder nor", "Example Works Ltd nor"))]
+    found = {r.doc_id: [f.license for f in r.licenses] for r in find_licenses(corpus([(i, text) for i, (_, text) in enumerate(cases)])).collect()}
+    assert found == {i: names for i, (names, _) in enumerate(cases)}
