@@ -137,8 +137,13 @@ def _pair(a: str | Column, b: str | Column) -> list[Column]:
 
 
 def numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with a ``row`` number that is the same each time the same files are read."""
-    return docs.withColumn("row", F.monotonically_increasing_id())
+    """``docs`` written once with a ``row`` number, and read back.
+
+    Numbers made anew at each read would differ whenever Spark splits the files
+    differently, which it does when executors join or are lost.
+    """
+    path = stage_dir(docs.sparkSession, "numbered", uuid.uuid4().hex)
+    return write_and_reload(docs.withColumn("row", F.monotonically_increasing_id()), path)
 
 
 def _grouped(buckets: DataFrame, groups: DataFrame) -> DataFrame:
@@ -157,12 +162,12 @@ def _largest(grouped: DataFrame, turn: int) -> DataFrame:
         "band", F.col("lead.component").alias("main"), F.col("lead.pivot").alias("pivot"))
 
 
-def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, slots: int = 128, rows: int = 4) -> DataFrame:
+def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, slots: int = 128, rows: int = 4, row: str | None = None) -> DataFrame:
     """Groups of documents linked, directly or through others, by a similarity of ``percent`` or more.
 
-    ``docs`` is read from files and has ``doc_id`` and ``text``; other columns are
-    ignored. Returns one row per document: ``row`` (as :func:`numbered` gives it),
-    ``doc_id``, ``n_shingles``, ``component_id`` (the group's smallest doc_id) and
+    ``docs`` has ``doc_id`` and ``text``; ``row`` may name a column of stored numbers, one
+    per document, as :func:`numbered` gives them. Without it a numbered copy is written
+    first. Other columns are ignored. Returns one row per document: ``row``, ``doc_id``, ``n_shingles``, ``component_id`` (the group's smallest doc_id) and
     ``first`` (true for one row of each group, that with the smallest doc_id).
 
     Words lie between ASCII white space and ignore the case of A-Z. A text of fewer
@@ -180,7 +185,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, slots: i
     """
     spark = docs.sparkSession
     folder = stage_dir(spark, "near-duplicates", uuid.uuid4().hex)
-    texts = numbered(docs.select("doc_id", "text")).select("row", F.col("doc_id").cast("long").alias("doc_id"), "text")
+    stored = docs.select(F.col(row).alias("row"), "doc_id", "text") if row else numbered(docs.select("doc_id", "text"))
+    texts = stored.select("row", F.col("doc_id").cast("long").alias("doc_id"), "text")
     schema = "row long, doc_id long, n_shingles long, set_high long, set_low long, bands array<long>, sketch array<long>"
     signed = write_and_reload(texts.mapInArrow(partial(_sign, width=width, slots=slots, rows=rows), schema), f"{folder}/signatures")
 

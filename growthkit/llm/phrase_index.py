@@ -20,7 +20,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from growthkit.llm.near_duplicates import numbered
 from growthkit.llm.textarrays import ALNUM_WORD, text_slices, word_hashes
 from growthkit.session import stage_dir, write_and_reload
 
@@ -67,9 +66,10 @@ def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _segment(rows, ids, words)
 
 
-def build_index(docs: DataFrame, folder: str) -> DataFrame:
+def build_index(docs: DataFrame, folder: str, row: str | None = None) -> DataFrame:
     """Write the postings of every word of every text under ``folder`` and return the index, one row per segment."""
-    texts = numbered(docs.select("doc_id", "text")).select("row", F.col("doc_id").cast("long").alias("doc_id"), "text")
+    number = F.col(row) if row else F.monotonically_increasing_id()
+    texts = docs.select(number.alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text")
     index = texts.mapInArrow(_segments, INDEX_SCHEMA).withColumn("segment", F.monotonically_increasing_id())
     return write_and_reload(index, f"{folder}/index")
 
@@ -196,15 +196,16 @@ def _blocks(items: DataFrame, limit: int) -> Iterator[list[tuple[str, np.ndarray
         yield block
 
 
-def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, slop: int = 0, block_words: int = BLOCK_WORDS) -> DataFrame:
+def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, slop: int = 0, block_words: int = BLOCK_WORDS, row: str | None = None) -> DataFrame:
     """Benchmark passages in training texts, one row per document.
 
-    ``docs`` is read from files and has ``doc_id`` and ``text``, ``benchmark`` has
-    ``item_id`` and ``text``; other columns are ignored. A passage is any run of
+    ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and ``text``; ``row``
+    may name a column of ``docs`` with a stored number per document, else the documents
+    are numbered as they are indexed. Other columns are ignored. A passage is any run of
     ``window`` words of an item, or a whole item of fewer words. With ``slop`` above 0
     each word may stand up to that many places from where the exact phrase has it.
 
-    Returns ``row`` (as :func:`numbered` gives it), ``doc_id``, ``n_words``, ``n_hit``
+    Returns ``row`` (the document's number), ``doc_id``, ``n_words``, ``n_hit``
     (words inside any match), ``spans`` (matched runs as word positions, end
     exclusive) and ``items`` (ids of the matched items as text, sorted, each once).
     Words are runs of letters and digits and ignore the case of A-Z. Null and empty
@@ -217,7 +218,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int =
     if not 0 <= slop <= MAX_SLOP:
         raise ValueError(f"slop must be from 0 to {MAX_SLOP}")
     spark = docs.sparkSession
-    index = build_index(docs, stage_dir(spark, "phrase-index", uuid.uuid4().hex))
+    index = build_index(docs, stage_dir(spark, "phrase-index", uuid.uuid4().hex), row)
     hits = spark.createDataFrame([], HIT_SCHEMA)
     for block in _blocks(benchmark, block_words):
         phrases = spark.sparkContext.broadcast(phrases_of(block, window))
