@@ -56,7 +56,7 @@ class Counter:
         counts = np.array([self.known.get(h, -1) for h in hashes.tolist()], np.int64)
         new = np.flatnonzero(counts < 0)
         a, b, held = starts[first[new]], ends[first[new]], data.tobytes()
-        cuts = np.searchsorted(np.cumsum(b - a), np.arange(0, int((b - a).sum()) + BATCH_BYTES, BATCH_BYTES))
+        cuts = np.append(np.searchsorted(np.cumsum(b - a), np.arange(0, int((b - a).sum()), BATCH_BYTES)), len(a))
         for low, high in zip(cuts[:-1], cuts[1:]):
             pieces = [held[i:j].decode() for i, j in zip(a[low:high].tolist(), b[low:high].tolist())]
             counts[new[low:high]] = [len(e) for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]

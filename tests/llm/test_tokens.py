@@ -2,13 +2,14 @@ import base64
 import os
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
 from growthkit.llm.byte_pairs import SPLIT_PATTERN, decode_tokens, encode_texts
 from growthkit.llm.fingerprints import compare_with_next
-from growthkit.llm.token_counts import count_tokens
+from growthkit.llm.token_counts import BATCH_BYTES, Counter, count_tokens
 
 
 @pytest.fixture
@@ -39,6 +40,12 @@ def test_token_counts_equal_the_library(corpus, odd_texts):
     assert count_tokens(corpus([]), definition).count() == 0
 
 
+def test_pieces_that_fill_batches_exactly_are_all_counted():
+    definition = vocabulary("byte_bpe_50k.json").decode()
+    texts = [letter * (BATCH_BYTES // 8) for letter in "abcdefgh"]
+    assert Counter(definition).count(pa.array(texts)).tolist() == [len(Tokenizer.from_str(definition).encode(t).ids) for t in texts]
+
+
 def test_fingerprints_follow_likeness(corpus, prose):
     text = prose(2000)
     rows = [(1, text), (2, text), (3, prose(2000)), (4, None), (5, ""), (6, "one"), (None, "x y"), (6, "one")]
