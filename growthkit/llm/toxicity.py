@@ -10,6 +10,7 @@ follows from extreme-value statistics: among texts without toxicity the best of
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -21,13 +22,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from growthkit.llm.textarrays import ALNUM_WORD, span_hashes, text_bytes, text_slices, word_spans
+from growthkit.session import stage_dir, write_and_reload
 
 BEGINNINGS = (4, 5)
 """Lengths in bytes of the word beginnings that count as tokens besides whole words."""
 PRIOR_DOCUMENTS = 20.0
+LEAST_PRIOR = 1.0
+"""The prior counts as this many documents at least, else a token that no clean document has would never be well attested."""
 LEAST_DOCUMENTS = 5
-LEAST_SHARE = 0.01
-"""A token must occur in this share of the toxic documents, so that words of a text with many copies don't count."""
 LEAST_Z = 3.0
 """A token scores its log-odds less this many standard deviations, so only well-attested ones score."""
 DRIFT = 0.2
@@ -172,7 +174,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, usable: Column | None = Non
     and only those for which ``usable`` (a condition on doc_id) holds. That bound is
     what allows the labels to be broadcast and the per-document scores to be fitted
     in one place. A document with both labels counts as toxic. Without labels of
-    both kinds every text gets the same low score.
+    both kinds every text gets the same low score. For the token scores each distinct
+    text counts once under each label, so copies of a text don't lend weight to its words.
     """
     spark = docs.sparkSession
     chosen = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("toxic").cast("long").alias("toxic"))
@@ -185,17 +188,23 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, usable: Column | None = Non
     chosen = F.broadcast(spark.createDataFrame(rows))
     labelled = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(chosen, "doc_id").select("text", "toxic")
 
+    distinct = write_and_reload(labelled.distinct(), stage_dir(spark, "labelled-texts", uuid.uuid4().hex))
+    per_label = {r["toxic"]: r["count"] for r in distinct.groupBy("toxic").count().collect()}
+    if len(per_label) < 2:
+        return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0))
+    sizes = np.array([per_label[0], per_label[1]], float)
+
     def counted(toxic: int, known: np.ndarray | None) -> DataFrame:
-        texts = labelled.where(F.col("toxic") == toxic).select("text")
+        texts = distinct.where(F.col("toxic") == toxic).select("text")
         found = texts.mapInArrow(partial(_document_counts, known=known), "token long, documents long")
         return found.groupBy("token").agg(F.sum("documents").alias("documents"))
 
-    seen = counted(1, None).where(F.col("documents") >= max(LEAST_DOCUMENTS, LEAST_SHARE * sizes[1])).toPandas().sort_values("token", key=lambda t: t.to_numpy().view(np.uint64))
+    seen = counted(1, None).where(F.col("documents") >= LEAST_DOCUMENTS).toPandas().sort_values("token", key=lambda t: t.to_numpy().view(np.uint64))
     tokens, toxic = seen["token"].to_numpy(np.int64).view(np.uint64), seen["documents"].to_numpy(float)
     clean = np.zeros(len(tokens))
     other = counted(0, tokens).toPandas()
     clean[np.searchsorted(tokens, other["token"].to_numpy(np.int64).view(np.uint64))] = other["documents"].to_numpy(float)
-    prior = PRIOR_DOCUMENTS * (toxic + clean) / sizes.sum()
+    prior = np.maximum(LEAST_PRIOR, PRIOR_DOCUMENTS * (toxic + clean) / sizes.sum())
     odds = [np.log((y + prior) / np.maximum(n + PRIOR_DOCUMENTS - y - prior, 0.5)) for y, n in ((toxic, sizes[1]), (clean, sizes[0]))]
     score = odds[0] - odds[1] - LEAST_Z * np.sqrt(1 / (toxic + prior) + 1 / (clean + prior)) - DRIFT
     kept = score > 0
