@@ -88,9 +88,9 @@ def unlike_slots(a: str, b: str, slots: int) -> Column:
 
 
 def most_unlike(percent: int, slots: int) -> int:
-    """How many slots may differ for two sets at the threshold, with four standard deviations to spare."""
+    """How many slots may differ for two sets at the threshold, with six standard deviations to spare."""
     differ = (1 - percent / 100) * (1 - 2**-SKETCH_BITS)
-    return int(np.ceil(slots * differ + 4 * np.sqrt(slots * differ * (1 - differ))))
+    return int(np.ceil(slots * differ + 6 * np.sqrt(slots * differ * (1 - differ))))
 
 
 def _sets(batch: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -180,8 +180,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, slots: i
     few rounds check the members of each bucket that are outside its largest group
     against one member of that group, each round another, which joins large groups of
     copies without making all their pairs. What is still apart afterwards is checked
-    member by member, unless the signatures differ by more than four standard
-    deviations from what the threshold gives. Links are always confirmed on full sets.
+    member by member, unless the signatures differ by more than six standard deviations
+    from what the threshold gives, which a pair at the threshold does with a probability
+    of 1.4e-8. So banding and signatures together miss such a pair with one of less than
+    7e-8. Links are always confirmed on full sets.
     """
     spark = docs.sparkSession
     folder = stage_dir(spark, "near-duplicates", uuid.uuid4().hex)

@@ -1,8 +1,9 @@
 import re
+from math import comb
 
 import numpy as np
 
-from growthkit.llm.near_duplicates import near_duplicates, super_minhash
+from growthkit.llm.near_duplicates import most_unlike, near_duplicates, super_minhash
 
 
 def shingles(text, width=4):
@@ -45,3 +46,9 @@ def test_signatures_estimate_similarity():
     values = np.random.default_rng(3).integers(0, 2**63, 1500).astype(np.uint64)
     both = super_minhash(np.concatenate([values[:1000], values[500:]]), np.array([0, 1000, 2000]), 128)
     assert abs((both[0] == both[1]).mean() - 1 / 3) < 0.15
+
+
+def test_sketches_lose_no_more_links_than_banding():
+    differ = 0.2 * 0.75
+    lost = sum(comb(128, k) * differ**k * (1 - differ)**(128 - k) for k in range(most_unlike(80, 128) + 1, 129))
+    assert lost <= (1 - 0.8**4)**32
