@@ -3,20 +3,25 @@
 from __future__ import annotations
 
 import os
+from hashlib import sha256
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from growthkit.llm.byte_pairs import decode_tokens, encode_texts
+from growthkit.llm.collocations import find_collocations
 from growthkit.llm.fingerprints import compare_with_next
 from growthkit.llm.license_scan import find_licenses
 from growthkit.llm.near_duplicates import near_duplicates
+from growthkit.llm.personal_data import find_personal_data
 from growthkit.llm.phrase_index import find_benchmark_passages
 from growthkit.llm.repeated_passages import remove_repeated_passages
 from growthkit.llm.secrets import find_secrets, span_list
 from growthkit.llm.token_counts import count_tokens
 from growthkit.llm.toxicity import fit_toxicity, score_toxicity
+from growthkit.llm.vector_codes import compress_vectors
+from growthkit.session import stage_dir, write_and_reload
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -104,3 +109,27 @@ def licenses_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's licence notices, with their places, and the distinct licences they name."""
     found = find_licenses(_table(spark, data_dir, "documents"))
     return found.select("doc_id", F.size("licenses").cast("long").alias("n_notices"), F.array_sort(F.array_distinct("licenses.license")).alias("names"), "licenses")
+
+
+def collocations_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 closest-knit phrases of two or three words of every language."""
+    return find_collocations(_table(spark, data_dir, "documents"), least=10, cover=50, top=2000)
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four-byte codes of all embeddings, each one's squared error and its label's, and a digest of the codebooks."""
+    codes, books = compress_vectors(_table(spark, data_dir, "embeddings"), positions=4, entries=256, rounds=4)
+    codes = write_and_reload(codes, stage_dir(spark, "vector-codes", data_dir))
+    per_label = codes.groupBy(F.col("label").alias("of_label")).agg(F.try_sum("error").alias("label_error"))
+    digest = sha256(",".join(map(str, books.reshape(-1).tolist())).encode()).hexdigest()
+    return codes.join(per_label, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def personal_data_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's personal data: counts of the main kinds, a digest of their places, and all findings."""
+    found = find_personal_data(_table(spark, data_dir, "documents"))
+    kinds = ("email", "ip", "card", "phone")
+    main = F.filter("personal_data", lambda s: s.kind.isin(*kinds))
+    counts = [F.size(F.filter("personal_data", lambda s, k=k: s.kind == k)).cast("long").alias(f"n_{k}") for k in kinds]
+    return found.select("doc_id", *counts, F.sha2(span_list(main), 256).alias("base_sha256"), span_list(F.col("personal_data")).alias("spans"))
