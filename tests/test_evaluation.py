@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, duck
+from comparing import assert_same_rows, duck
 from growthkit.operators import evaluate as ev
 from growthkit.operators.ordered import exact_quantiles, running_totals
 from growthkit.plans import evaluation, evaluation_sql

@@ -7,7 +7,7 @@ import math
 import numpy as np
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, duck
+from comparing import assert_same_rows, duck
 from growthkit import presets
 from growthkit.operators import prep
 from growthkit.plans import modelling, modelling_sql, profiling

@@ -6,7 +6,7 @@ import json
 
 import pytest
 
-from conftest import assert_same_rows, duck
+from comparing import assert_same_rows, duck
 from growthkit import presets
 from growthkit.operators import score as sc
 from growthkit.plans import requests, requests_sql
