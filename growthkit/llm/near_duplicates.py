@@ -33,7 +33,6 @@ from growthkit.llm.textarrays import (
 from growthkit.session import stage_dir, write_and_reload
 
 RANK_BITS = 56
-SKETCH_BITS = 2
 ROUNDS = 3
 
 
@@ -72,27 +71,6 @@ def band_keys(signature: np.ndarray, rows: int) -> np.ndarray:
     return mix((cut * seeds(7, rows)).sum(axis=2, dtype=np.uint64) + seeds(8, bands))
 
 
-def sketches(signature: np.ndarray) -> np.ndarray:
-    """The lowest two bits of every slot, packed into 64-bit values."""
-    low = (mix(signature) & np.uint64(3)).reshape(len(signature), -1, 32)
-    return (low << (np.arange(32, dtype=np.uint64) * np.uint64(SKETCH_BITS))).sum(axis=2, dtype=np.uint64)
-
-
-def unlike_slots(a: str, b: str, slots: int) -> Column:
-    """In how many slots two packed sketches, held in columns ``<name>0``, ``<name>1`` and so on, differ."""
-    total = F.lit(0)
-    for i in range(slots // 32):
-        odd = F.col(f"{a}{i}").bitwiseXOR(F.col(f"{b}{i}"))
-        total = total + F.bit_count(odd.bitwiseOR(F.shiftrightunsigned(odd, 1)).bitwiseAND(F.lit(0x5555555555555555)))
-    return total
-
-
-def most_unlike(percent: int, slots: int) -> int:
-    """How many slots may differ for two sets at the threshold, with six standard deviations to spare."""
-    differ = (1 - percent / 100) * (1 - 2**-SKETCH_BITS)
-    return int(np.ceil(slots * differ + 6 * np.sqrt(slots * differ * (1 - differ))))
-
-
 def _sets(batch: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray]:
     words, firsts = word_hashes(batch.column("text"), SPACED_WORD)
     return distinct_per_text(*shingle_hashes(words, firsts, width))
@@ -103,13 +81,12 @@ def _sign(batches: Iterator[pa.RecordBatch], width: int, slots: int, rows: int)
         for part in text_slices(batch, "text"):
             values, offsets = _sets(part, width)
             signature = super_minhash(values, offsets, slots)
-            keys, packed = band_keys(signature, rows), sketches(signature)
+            keys = band_keys(signature, rows)
             sums = [np.concatenate([[np.uint64(0)], np.cumsum(mix(values ^ s), dtype=np.uint64)]) for s in seeds(9, 2)]
             high, low = (pa.array((s[offsets[1:]] - s[offsets[:-1]]).view(np.int64)) for s in sums)
             bands = list_array(keys.reshape(-1).view(np.int64), np.arange(len(keys) + 1) * keys.shape[1])
-            sketch = list_array(packed.reshape(-1).view(np.int64), np.arange(len(packed) + 1) * packed.shape[1])
-            columns = [part.column("row"), part.column("doc_id"), pa.array(np.diff(offsets)), high, low, bands, sketch]
-            yield pa.RecordBatch.from_arrays(columns, names=["row", "doc_id", "n_shingles", "set_high", "set_low", "bands", "sketch"])
+            columns = [part.column("row"), part.column("doc_id"), pa.array(np.diff(offsets)), high, low, bands]
+            yield pa.RecordBatch.from_arrays(columns, names=["row", "doc_id", "n_shingles", "set_high", "set_low", "bands"])
 
 
 def _shingle_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
@@ -162,6 +139,27 @@ def _largest(grouped: DataFrame, turn: int) -> DataFrame:
         "band", F.col("lead.component").alias("main"), F.col("lead.pivot").alias("pivot"))
 
 
+def _alike_in_rarest(sets: DataFrame, percent: int, path: str) -> DataFrame:
+    """All pairs of sets of different components, one of them ``outside``, that could reach the threshold.
+
+    Order every set's shingles from the rarest to the most frequent. Two sets that share
+    ``overlap`` of them meet in a shingle that has fewer than ``size - overlap + 1`` rarer ones in
+    either set, so only such meetings count. Copies with many edits of their own meet few others
+    there, however large their group, and no pair is lost.
+    """
+    held = sets.select("node", "component", "outside", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    owners = held.groupBy("shingle").agg(F.count("*").alias("owners"))
+    ordered = held.join(owners, "shingle").groupBy("node", "component", "outside", "size").agg(F.sort_array(F.collect_list(F.struct("owners", "shingle"))).alias("ordered"))
+    length = F.col("size") - F.ceil(F.col("size") * percent / 100) + 1
+    rarest = ordered.select("node", "component", "outside", "size", F.posexplode(F.slice("ordered", F.lit(1), length.cast("int"))).alias("place", "rare"))
+    rarest = write_and_reload(rarest.where("rare.owners > 1").select("node", "component", "outside", "size", "place", "rare.shingle"), path)
+    one, other = rarest.where("outside").alias("one"), rarest.alias("other")
+    overlap = F.ceil(percent * (F.col("one.size") + F.col("other.size")) / (100 + percent))
+    met = one.join(other, (F.col("one.shingle") == F.col("other.shingle")) & (F.col("one.component") != F.col("other.component"))
+                   & (F.col("one.place") + overlap <= F.col("one.size")) & (F.col("other.place") + overlap <= F.col("other.size")))
+    return met.select(*_pair("one.node", "other.node")).distinct()
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, slots: int = 128, rows: int = 4, row: str | None = None) -> DataFrame:
     """Groups of documents linked, directly or through others, by a similarity of ``percent`` or more.
 
@@ -179,17 +177,15 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, slots: i
     probability of 1 - 5e-8. Equal sets are merged before anything is compared. Then a
     few rounds check the members of each bucket that are outside its largest group
     against one member of that group, each round another, which joins large groups of
-    copies without making all their pairs. What is still apart afterwards is checked
-    member by member, unless the signatures differ by more than six standard deviations
-    from what the threshold gives, which a pair at the threshold does with a probability
-    of 1.4e-8. So banding and signatures together miss such a pair with one of less than
-    7e-8. Links are always confirmed on full sets.
+    copies without making all their pairs. What is still apart afterwards is compared with
+    all it could be linked with, which an exact filter on each set's rarest shingles finds.
+    Links are always confirmed on full sets.
     """
     spark = docs.sparkSession
     folder = stage_dir(spark, "near-duplicates", uuid.uuid4().hex)
     stored = docs.select(F.col(row).alias("row"), "doc_id", "text") if row else numbered(docs.select("doc_id", "text"))
     texts = stored.select("row", F.col("doc_id").cast("long").alias("doc_id"), "text")
-    schema = "row long, doc_id long, n_shingles long, set_high long, set_low long, bands array<long>, sketch array<long>"
+    schema = "row long, doc_id long, n_shingles long, set_high long, set_low long, bands array<long>"
     signed = write_and_reload(texts.mapInArrow(partial(_sign, width=width, slots=slots, rows=rows), schema), f"{folder}/signatures")
 
     lead = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
@@ -223,16 +219,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, slots: i
             break
 
     grouped = _grouped(buckets, groups)
-    words = [F.col("sketch")[i].alias(f"sketch{i}") for i in range(slots // 32)]
-    apart = write_and_reload(
-        grouped.join(_largest(grouped, ROUNDS).select("band", "main"), "band").join(signed.select(F.col("row").alias("node"), *words), "node"),
-        f"{folder}/apart",
-    )
-    few, every = apart.where("component != main").alias("few"), apart.alias("every")
-    between = few.join(every, (F.col("few.band") == F.col("every.band")) & (F.col("few.component") != F.col("every.component"))
-                       & (100 * F.least("few.n_shingles", "every.n_shingles") >= percent * F.greatest("few.n_shingles", "every.n_shingles"))
-                       & (unlike_slots("few.sketch", "every.sketch", slots) <= most_unlike(percent, slots)))
-    rest = write_and_reload(between.select(*_pair("few.node", "every.node")).distinct(), f"{folder}/rest")
+    apart = grouped.join(_largest(grouped, ROUNDS).select("band", "main"), "band").groupBy("node", "component").agg(F.max(F.col("component") != F.col("main")).alias("outside"))
+    rest = write_and_reload(_alike_in_rarest(shingles.join(apart, "node"), percent, f"{folder}/rarest"), f"{folder}/rest")
     groups, _ = join_groups(rest, "rest")
 
     placed = sets.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))

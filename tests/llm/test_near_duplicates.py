@@ -1,9 +1,8 @@
 import re
-from math import comb
 
 import numpy as np
 
-from growthkit.llm.near_duplicates import most_unlike, near_duplicates, super_minhash
+from growthkit.llm.near_duplicates import near_duplicates, super_minhash
 
 
 def shingles(text, width=4):
@@ -48,7 +47,14 @@ def test_signatures_estimate_similarity():
     assert abs((both[0] == both[1]).mean() - 1 / 3) < 0.15
 
 
-def test_sketches_lose_no_more_links_than_banding():
-    differ = 0.2 * 0.75
-    lost = sum(comb(128, k) * differ**k * (1 - differ)**(128 - k) for k in range(most_unlike(80, 128) + 1, 129))
-    assert lost <= (1 - 0.8**4)**32
+def test_edited_copies_are_linked_as_by_all_pairs(corpus, prose):
+    """Every copy of one text has its own edits, about as many as the threshold allows between two of them."""
+    chance, base = np.random.default_rng(6), prose(120).split()
+    rows = []
+    for i in range(90):
+        words = list(base)
+        for at in chance.choice(120, chance.integers(1, 8), replace=False):
+            words[at] = f"edit{chance.integers(40)}"
+        rows.append((i, " ".join(words)))
+    found = near_duplicates(corpus(rows), width=4).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == grouped(rows)
