@@ -40,7 +40,7 @@ def fingerprints(column: pa.Array, width: int = WIDTH, bins: int = BINS) -> np.n
     out = least.copy()
     turn = 0
     while len(rows):
-        source = (mix(places.astype(np.uint64) * np.uint64(0x10001) + seeds(10, 1)[0] * np.uint64(turn + 1)) % np.uint64(bins)).astype(np.int64)
+        source = (mix(places.astype(np.uint64) * np.uint64(0x10001) + seeds(10, 1) * np.uint64(turn + 1)) % np.uint64(bins)).astype(np.int64)
         hit = full[rows, source]
         out[rows[hit], places[hit]] = least[rows[hit], source[hit]]
         rows, places, turn = rows[~hit], places[~hit], turn + 1
@@ -64,12 +64,12 @@ def spliced(text: str, following: str) -> str:
 def _described(ids: list, texts: list[str], following: list[str]) -> pa.RecordBatch:
     edited = [spliced(a, b) for a, b in zip(texts, following)]
     own, new, after = (fingerprints(pa.array(t, pa.large_string())) for t in (texts, edited, following))
-    columns = [pa.array(ids, pa.int64()), pa.array([len(t) for t in texts], pa.int64()), pa.array([sha256(t.encode()).hexdigest() for t in edited]),
-               pa.array([f.tobytes().hex() for f in own]), pa.array([f.tobytes().hex() for f in new]), pa.array(likeness(own, new)), pa.array(likeness(own, after))]
+    columns = [pa.array(ids, pa.int64()), pa.array([len(t) for t in texts], pa.int64()), pa.array([sha256(t.encode()).digest() for t in edited]),
+               pa.array([f.tobytes() for f in own]), pa.array([f.tobytes() for f in new]), pa.array(likeness(own, new)), pa.array(likeness(own, after))]
     return pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"])
 
 
-RESULT = ("doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double")
+RESULT = ("doc_id long, n_chars long, edited_sha256 binary, fingerprint binary, edited_fingerprint binary, near_edited double, near_next double")
 ENDS = "first_id long, first_text string, last_id long, last_text string"
 
 
@@ -89,7 +89,7 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 blank = [pa.nulls(done.num_rows, t) for t in (pa.int64(), pa.string()) * 2]
                 yield pa.RecordBatch.from_arrays([*done.columns, *blank], names=names)
     if last:
-        kinds = [pa.int64(), pa.int64(), *[pa.string()] * 3, pa.float64(), pa.float64()]
+        kinds = [pa.int64(), pa.int64(), *[pa.binary()] * 3, pa.float64(), pa.float64()]
         yield pa.RecordBatch.from_arrays([*(pa.nulls(1, k) for k in kinds[:results]), pa.array([first[0]], pa.int64()), pa.array([first[1]], pa.string()),
                                           pa.array([last[0]], pa.int64()), pa.array([last[1]], pa.string())], names=names)
 
@@ -122,5 +122,6 @@ def compare_with_next(docs: DataFrame) -> DataFrame:
     after = spark.createDataFrame(list(zip(order, order[1:] + order[:1])), "part int, next_part int")
     following = ends.select(F.col("part").alias("next_part"), F.col("first_text").alias("following"))
     borders = ends.select("part", "last_id", "last_text").join(after, "part").join(following, "next_part")
-    names = [f.split()[0] for f in RESULT.split(", ")]
-    return done.where("last_text is null").select(*names).unionByName(borders.select("last_id", "last_text", "following").mapInArrow(_borders, RESULT))
+    fields = [f.split() for f in RESULT.split(", ")]
+    found = done.where("last_text is null").select(*(name for name, _ in fields)).unionByName(borders.select("last_id", "last_text", "following").mapInArrow(_borders, RESULT))
+    return found.select(*(F.lower(F.hex(name)).alias(name) if kind == "binary" else name for name, kind in fields))
