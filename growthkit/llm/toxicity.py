@@ -35,6 +35,8 @@ LEAST_Z = 3.0
 DRIFT = 0.2
 """What every word takes from a running segment's score."""
 MASK = (1 << 22) - 1
+SLICE = 1 << 20
+"""Bytes of text cut into tokens at a time, which takes about 40 times as much memory."""
 PASSAGES = T.ArrayType(T.StructType([T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType()), T.StructField("score", T.DoubleType())]))
 
 
@@ -73,7 +75,7 @@ def _document_counts(batches: Iterator[pa.RecordBatch], known) -> Iterator[pa.Re
     """In how many texts each token occurs, by slice; only ``known`` tokens if given."""
     mask = _member_mask(known) if known is not None else None
     for batch in batches:
-        for part in text_slices(batch, "text"):
+        for part in text_slices(batch, "text", SLICE):
             data, offsets = text_bytes(part.column("text"))
             starts, ends, firsts = word_spans(data, offsets, ALNUM_WORD)
             owner = np.repeat(np.arange(len(firsts) - 1, dtype=np.int64), np.diff(firsts))
@@ -148,7 +150,7 @@ def _measure(batches: Iterator[pa.RecordBatch], model) -> Iterator[pa.RecordBatc
     model = model.value
     mask = _member_mask(model.tokens)
     for batch in batches:
-        for part in text_slices(batch, "text"):
+        for part in text_slices(batch, "text", SLICE):
             sizes, found = _segments(part, model, mask)
             scores = pa.array([[s[2] for s in f] for f in found], pa.list_(pa.float64()))
             yield pa.RecordBatch.from_arrays([part.column("toxic"), pa.array(sizes), scores], names=["toxic", "n_words", "scores"])
@@ -225,7 +227,7 @@ def _score(batches: Iterator[pa.RecordBatch], model) -> Iterator[pa.RecordBatch]
     mask = _member_mask(model.tokens)
     spans = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("score", pa.float64())]))
     for batch in batches:
-        for part in text_slices(batch, "text"):
+        for part in text_slices(batch, "text", SLICE):
             sizes, found = _segments(part, model, mask)
             p = 1 / (1 + np.exp(-(model.intercept + model.slope * evidence(sizes, found, model))))
             passages = [[{"start": a, "end": b, "score": s} for a, b, s in f if model.rate * size * np.exp(-model.decay * s) < 1] for f, size in zip(found, sizes)]
