@@ -129,7 +129,9 @@ def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_data_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's personal data: counts of the main kinds, a digest of their places, and all findings."""
     found = find_personal_data(_table(spark, data_dir, "documents"))
-    kinds = ("email", "ip", "card", "phone")
-    main = F.filter("personal_data", lambda s: s.kind.isin(*kinds))
-    counts = [F.size(F.filter("personal_data", lambda s, k=k: s.kind == k)).cast("long").alias(f"n_{k}") for k in kinds]
-    return found.select("doc_id", *counts, F.sha2(span_list(main), 256).alias("base_sha256"), span_list(F.col("personal_data")).alias("spans"))
+    main = F.filter("personal_data", lambda s: s.kind.isin("email", "ip", "card", "phone"))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("personal_data", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", count("email"), count("ip"), count("card"), count("phone"), F.sha2(span_list(main), 256).alias("base_sha256"), span_list(F.col("personal_data")).alias("spans"))
