@@ -20,6 +20,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -31,12 +32,51 @@ from pyspark.sql import functions as F
 
 @dataclass
 class TreeTable:
-    """Flattened trees: per tree, arrays of node fields indexed by node id."""
+    """Flattened trees: per tree, arrays of node fields indexed by node id.
+
+    ``base`` is added to the weighted sum over trees. A tree's root is node 0
+    unless its ``root`` says otherwise.
+    """
 
     trees: list[dict]
     weights: list[float]
     n_features: int
     output_scale: float
+    base: float = 0.0
+
+    @cached_property
+    def leaves(self) -> list[Leaf]:
+        """Every leaf with its conditions, worked out once per worker."""
+        return [leaf for tree, weight in zip(self.trees, self.weights) for leaf in _leaves(tree, weight)]
+
+
+PATTERN_FEATURES = 8
+"""Leaves that test at most this many features keep their attributions for all patterns of met conditions."""
+
+
+@dataclass
+class Leaf:
+    """A leaf as a box: feature ``features[j]`` must lie in ``(low[j], high[j]]``.
+
+    ``kept[j]`` is the share of the training weight that stays on the path at the splits on
+    feature ``j``; ``share`` is the leaf's part of the root's weight.
+    """
+
+    value: float
+    share: float
+    features: list[int]
+    low: list[float]
+    high: list[float]
+    kept: list[float]
+
+    @cached_property
+    def patterns(self) -> np.ndarray | None:
+        """Attributions ``[pattern, j]``, bit ``j`` of the pattern saying that condition ``j`` is met."""
+        d = len(self.features)
+        if d > PATTERN_FEATURES:
+            return None
+        met = (np.arange(1 << d)[:, None] >> np.arange(d)) & 1
+        return leaf_attributions(self, met.astype(bool))
 
 
 def tree_table(spark: SparkSession, model, saved_path: str, output_scale: float = 1.0, classifier_trees: bool = False) -> TreeTable:
@@ -83,18 +123,21 @@ def tree_table(spark: SparkSession, model, saved_path: str, output_scale: float
     return TreeTable(trees, [float(w) for w in weights], int(model.numFeatures), output_scale)
 
 
-def _leaf_paths(t: dict):
-    """(leaf id, [(feature, threshold, goes_left, cover fraction)]) for every leaf."""
-    out, stack = [], [(0, [])]
+def _leaves(t: dict, weight: float) -> list[Leaf]:
+    root = t.get("root", 0)
+    out, stack = [], [(root, {})]
     while stack:
-        node, path = stack.pop()
+        node, box = stack.pop()
         if t["left"][node] < 0:
-            out.append((node, path))
+            low, high, kept = (list(c) for c in zip(*box.values())) if box else ([], [], [])
+            share = t["cover"][node] / t["cover"][root] if t["cover"][root] > 0 else float(not box)
+            out.append(Leaf(float(t["value"][node]) * weight, float(share), list(box), low, high, kept))
             continue
-        f, thr, cover = int(t["feature"][node]), t["threshold"][node], t["cover"][node]
-        for child, left in ((t["left"][node], True), (t["right"][node], False)):
-            frac = t["cover"][child] / cover if cover > 0 else 0.0
-            stack.append((int(child), path + [(f, thr, left, frac)]))
+        f, split, cover = int(t["feature"][node]), float(t["threshold"][node]), t["cover"][node]
+        low, high, kept = box.get(f, (-math.inf, math.inf, 1.0))
+        for child, bounds in ((t["left"][node], (low, min(high, split))), (t["right"][node], (max(low, split), high))):
+            share = float(t["cover"][child] / cover) if cover > 0 else 0.0
+            stack.append((int(child), box | {f: (*bounds, kept * share)}))
     return out
 
 
@@ -102,57 +145,52 @@ def _shapley_weights(d: int) -> np.ndarray:
     return np.array([math.factorial(s) * math.factorial(d - 1 - s) / math.factorial(d) for s in range(d)])
 
 
-def tree_shap_values(table: TreeTable, x: np.ndarray) -> tuple[np.ndarray, float]:
-    """(phi of shape rows x features, base value) for rows ``x``.
-
-    For each leaf with value v and unique path features F: z_j is the share
-    of training cover kept along the path's edges on feature j, o_j(x) is 1
-    when the row satisfies them all. With the polynomial P(t) = prod(z_j +
-    o_j t), feature i receives v (o_i - z_i) sum_s w(s, |F|) [P / (z_i + o_i
-    t)]_s, where w are the Shapley weights; the base value is the
-    cover-weighted mean leaf value.
+def leaf_attributions(leaf: Leaf, met: np.ndarray) -> np.ndarray:
+    """What each of a leaf's features contributes, for rows that meet the conditions ``met[row, j]``.
+
+    With z_j the share of training weight kept on feature j and o_j = 1 where its
+    condition is met, let P(t) = prod(z_j + o_j t). Feature i receives
+    value * (o_i - z_i) * sum_s w(s) [P / (z_i + o_i t)]_s, w being the Shapley weights.
     """
-    n = x.shape[0]
-    phi = np.zeros((n, table.n_features))
-    base = 0.0
-    for t, w in zip(table.trees, table.weights):
-        root_cover = t["cover"][0]
-        for leaf, path in _leaf_paths(t):
-            v = t["value"][leaf] * w
-            if not path:
-                base += v
-                continue
-            feats: dict[int, list] = {}
-            for f, thr, left, frac in path:
-                feats.setdefault(f, []).append((thr, left, frac))
-            zs, os_ = [], []
-            for f, edges in feats.items():
-                z = 1.0
-                o = np.ones(n, dtype=bool)
-                for thr, left, frac in edges:
-                    z *= frac
-                    o &= (x[:, f] <= thr) if left else (x[:, f] > thr)
-                zs.append(z)
-                os_.append(o.astype(float))
-            base += v * (t["cover"][leaf] / root_cover if root_cover > 0 else 0.0)
-            d = len(zs)
-            poly = np.zeros((d + 1, n))
-            poly[0] = 1.0
-            for z, o in zip(zs, os_):
-                nxt = poly * z
-                nxt[1:] += poly[:-1] * o
-                poly = nxt
-            wts = _shapley_weights(d)
-            for (f, _), z, o in zip(feats.items(), zs, os_):
-                # Divide P(t) by (z + o t): by z where o = 0, by (z + t) where o = 1.
-                q_off = poly[:d] / z if z > 0 else np.zeros((d, n))
-                q_on = np.zeros((d, n))
-                q_on[d - 1] = poly[d]
-                for s in range(d - 1, 0, -1):
-                    q_on[s - 1] = poly[s] - z * q_on[s]
-                q = np.where(o.astype(bool)[None, :], q_on, q_off)
-                phi[:, f] += v * (o - z) * (wts[:, None] * q).sum(axis=0)
-    return phi, base
+    n, d = met.shape
+    poly = np.zeros((d + 1, n))
+    poly[0] = 1.0
+    for z, o in zip(leaf.kept, met.T):
+        longer = poly * z
+        longer[1:] += poly[:-1] * o
+        poly = longer
+    weights, out = _shapley_weights(d), np.zeros((n, d))
+    for j, (z, o) in enumerate(zip(leaf.kept, met.T)):
+        # Divide P(t) by (z + o t): by z where the condition fails, by (z + t) where it holds.
+        failed = poly[:d] / z if z > 0 else np.zeros((d, n))
+        held = np.zeros((d, n))
+        held[d - 1] = poly[d]
+        for s in range(d - 1, 0, -1):
+            held[s - 1] = poly[s] - z * held[s]
+        out[:, j] = leaf.value * (o - z) * (weights[:, None] * np.where(o, held, failed)).sum(axis=0)
+    return out
+
+
+def explain_trees(table: TreeTable, x: np.ndarray) -> tuple[np.ndarray, float, np.ndarray]:
+    """Path-dependent Shapley values (rows x features), their base value, and the ensemble's output for rows ``x``."""
+    phi, output = np.zeros((len(x), table.n_features)), np.full(len(x), table.base)
+    columns = np.ascontiguousarray(x.T)
+    for leaf in table.leaves:
+        met = np.ones((len(x), len(leaf.features)), bool)
+        for j, f in enumerate(leaf.features):
+            met[:, j] = (columns[f] > leaf.low[j]) & (columns[f] <= leaf.high[j])
+        output[met.all(axis=1)] += leaf.value
+        if leaf.features:
+            if leaf.patterns is None:
+                phi[:, leaf.features] += leaf_attributions(leaf, met)
+            else:
+                phi[:, leaf.features] += leaf.patterns[met @ (1 << np.arange(len(leaf.features)))]
+    return phi, table.base + sum(leaf.value * leaf.share for leaf in table.leaves), output
+
+
+def tree_shap_values(table: TreeTable, x: np.ndarray) -> tuple[np.ndarray, float]:
+    """Shapley values of shape rows x features, and the base value: the cover-weighted mean output."""
+    return explain_trees(table, x)[:2]
 
 
 def tree_shap(df: DataFrame, table: TreeTable, features: Sequence[str], id_col: str = "row_id") -> DataFrame:

@@ -12,8 +12,10 @@ holding a whole column.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -253,22 +255,53 @@ def column_roles(df: DataFrame, cols: Sequence[str], continuous_above: int = 5,
     )
 
 
+def _batch_moments(x: np.ndarray) -> list[np.ndarray]:
+    """For every pair (i, j) of columns over the rows where both are present: count, means, co-moments and extremes."""
+    held = ~np.isnan(x)
+    center = np.where(held.any(axis=0), np.nanmean(np.where(held.any(axis=0), x, 0.0), axis=0), 0.0)
+    apart, both = np.where(held, x - center, 0.0), held.astype(float)
+    n = both.T @ both
+    sums, squares, products = apart.T @ both, (apart * apart).T @ both, apart.T @ apart
+    with np.errstate(invalid="ignore", divide="ignore"):
+        mean = sums / n
+        sxx, sxy = squares - sums * mean, products - sums * sums.T / n
+    low, high = (np.stack([side(np.where(held & held[:, j:j + 1], x, fill), axis=0) for j in range(x.shape[1])], axis=1)
+                 for side, fill in ((np.min, np.inf), (np.max, -np.inf)))
+    mean = mean + center[:, None]
+    return [n, mean, mean.T, sxx, sxx.T, sxy, low, high, low.T, high.T]
+
+
+MOMENTS = ("n", "mx", "my", "sxx", "syy", "sxy", "low_x", "high_x", "low_y", "high_y")
+
+
 def _pair_moments(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
     """Co-moments per column pair over rows where both values are present.
 
-    Each row is spread into one (pair, x, y) row per pair and aggregated by
-    pair; partial aggregation leaves one row per pair and task before the
-    shuffle, whatever the row count.
+    Each batch of rows becomes one row per pair, whatever its size; those are merged
+    by the usual rule for co-moments of two parts. Columns that are constant on
+    a pair's rows have a sum of squares of exactly 0.
     """
     cols = sorted({c for p in pairs for c in p})
+    at = np.array([(cols.index(a), cols.index(b)) for a, b in pairs])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                found = _batch_moments(np.stack([batch.column(c).to_numpy(zero_copy_only=False).astype(float) for c in cols], axis=1))
+                values = [m[at[:, 0], at[:, 1]] for m in found]
+                full = np.flatnonzero(values[0])
+                yield pa.RecordBatch.from_arrays([pa.array(full.astype(np.int32)), *(pa.array(v[full]) for v in values)], names=["pair", *MOMENTS])
+
     cast = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
-    spread = F.array(*[F.struct(F.lit(i).alias("pair"), F.col(a).alias("x"), F.col(b).alias("y")) for i, (a, b) in enumerate(pairs)])
-    long = cast.select(F.inline(spread))
-    return long.groupBy("pair").agg(
-        F.regr_sxy("y", "x").alias("sxy"),
-        F.regr_sxx("y", "x").alias("sxx"),
-        F.regr_syy("y", "x").alias("syy"),
-        F.regr_count("y", "x").alias("n"),
+    parts = cast.mapInArrow(run, "pair int, " + ", ".join(f"{m} double" for m in MOMENTS))
+
+    def between(x: str, y: str) -> Column:
+        return F.sum(F.col("n") * F.col(x) * F.col(y)) - F.sum(F.col("n") * F.col(x)) * F.sum(F.col("n") * F.col(y)) / F.sum("n")
+
+    return parts.groupBy("pair").agg(
+        F.sum("n").alias("n"), (F.sum("sxy") + between("mx", "my")).alias("sxy"),
+        F.when(F.min("low_x") < F.max("high_x"), F.sum("sxx") + between("mx", "mx")).otherwise(0.0).alias("sxx"),
+        F.when(F.min("low_y") < F.max("high_y"), F.sum("syy") + between("my", "my")).otherwise(0.0).alias("syy"),
     )
 
 
@@ -310,6 +343,43 @@ def top_correlated(df: DataFrame, cols: Sequence[str], label: str, k: int) -> Da
     )
 
 
+def correlation_triangle(df: DataFrame, cols: Sequence[str], label: str, k: int) -> DataFrame:
+    """Correlations among the ``k`` columns most correlated with ``label``, one row per pair of ranks ``rank_b <= rank_a``."""
+    top = top_correlated(df, cols, label, k).select("rank", "feature")
+    a, b = (top.select(F.col("rank").alias(f"rank_{s}"), F.col("feature").alias(f"col_{s}")) for s in "ab")
+    # At most k rows on either side.
+    matrix = correlation_matrix(df, cols).join(F.broadcast(a), "col_a").join(F.broadcast(b), "col_b")
+    return matrix.where("rank_b <= rank_a").select("rank_a", "rank_b", "col_a", "col_b", "r")
+
+
+def shared_distributions(df: DataFrame, cols: Sequence[str], by: str, bins: int, continuous_above: int) -> DataFrame:
+    """Histogram and Gaussian kernel density of each column with more than ``continuous_above`` values, per class.
+
+    Both classes (0 and 1) share the bins, and the curve is read at their midpoints. Values are
+    counted first; every distinct one then meets each of the ``bins`` midpoints once.
+    """
+    counts = long_values(df, cols, [by]).where(F.col("value").isNotNull() & F.col(by).isin(0, 1)).groupBy("feature", by, "value").agg(F.count("*").alias("c"))
+    spans = counts.groupBy("feature").agg(F.min("value").alias("lo"), F.max("value").alias("hi"), F.count_distinct("value").alias("values"))
+    spans = spans.where(F.col("values") > continuous_above).drop("values")
+    totals = counts.groupBy("feature", by).agg(F.sum("c").alias("n"), (F.sum(F.col("c") * F.col("value")) / F.sum("c")).alias("mean"))
+    # The broadcast tables have one row per column and class.
+    squares = counts.join(F.broadcast(totals), ["feature", by]).groupBy("feature", by).agg(
+        F.first("n").alias("n"), F.sum(F.col("c") * F.pow(F.col("value") - F.col("mean"), 2)).alias("ss"))
+    width = squares.select("feature", by, "n", (F.sqrt(F.try_divide("ss", F.col("n") - 1)) * F.pow(F.col("n").cast("double"), F.lit(-0.2))).alias("h"))
+    classes = spans.select("*", F.explode(F.array(F.lit(0), F.lit(1))).alias(by)).join(width, ["feature", by], "left")
+    grid = classes.withColumn("w", (F.col("hi") - F.col("lo")) / bins).select("*", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
+    grid = grid.withColumn("bin_lo", F.col("lo") + (F.col("bin") - 1) * F.col("w"))
+    own = F.least(F.floor(bins * (F.col("value") - F.col("lo")) / (F.col("hi") - F.col("lo"))) + 1, F.lit(bins)) == F.col("bin")
+    apart = (F.col("lo") + (F.col("bin") - 0.5) * F.col("w") - F.col("value")) / F.col("h")
+    met = counts.join(F.broadcast(grid), ["feature", by]).groupBy("feature", by, "bin").agg(
+        F.sum(F.when(own, F.col("c")).otherwise(0)).alias("count"), F.sum(F.when(F.col("h") > 0, F.col("c") * F.exp(-apart * apart / 2))).alias("kernel"))
+    out = grid.join(met, ["feature", by, "bin"], "left")
+    return out.select(
+        "feature", F.col(by).cast("int").alias(by), F.col("bin").cast("int").alias("bin"), "bin_lo", F.coalesce("count", F.lit(0)).cast("bigint").alias("count"),
+        (F.coalesce("count", F.lit(0)) / (F.col("n") * F.col("w"))).alias("density"), (F.col("kernel") / (F.col("n") * F.col("h") * math.sqrt(2 * math.pi))).alias("curve"),
+    )
+
+
 def value_counts(df: DataFrame, col: str) -> DataFrame:
     """Count and share of each non-null value."""
     counts = df.filter(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("count"))

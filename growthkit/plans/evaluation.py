@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from growthkit import presets
 from growthkit.operators import evaluate as ev
+from growthkit.operators.compare import auc_differences
 from growthkit.sources.modules import read_table
 
 GROUP = ["model_name", "split"]
@@ -84,3 +85,9 @@ def screening_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 def pick_explanation_example(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first stunted logistic test record, or the first test record if none is stunted."""
     return ev.pick_example(_logistic_test(spark, data_dir)).select("record_id", "label", "probability")
+
+
+def model_auc_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each pair of models, whether the gap between their test AUCs is more than chance."""
+    test = read_table(spark, data_dir, "predictions").filter("split = 'test'").dropDuplicates(["model_name", "record_id"])
+    return auc_differences(test)

@@ -17,6 +17,7 @@ from growthkit.operators import train as tr
 from growthkit.plans import profiling, survey
 from growthkit.session import reuse_stage, stage_dir, write_and_reload
 from growthkit.sources.bundle import ScoringBundle
+from growthkit.sources.trained import Manifest, TrainedModel
 
 FEATURES = list(presets.FEATURES)
 LABEL = presets.LABEL
@@ -31,8 +32,13 @@ def split_table(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def modelling_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The persisted modelling table, without repeated rows."""
+    return reuse_stage(spark, "modelling_rows", survey._inputs(data_dir, survey.TARGET_INPUTS), lambda: profiling.modelling_table(spark, data_dir))
+
+
 def _rows(spark: SparkSession, data_dir: str, which: str) -> DataFrame:
-    table = profiling.modelling_table(spark, data_dir)
+    table = modelling_rows(spark, data_dir)
     ids = split_table(spark, data_dir).filter(F.col("split") == which).select("row_id")
     return table.join(ids, "row_id", "left_semi")
 
@@ -159,6 +165,12 @@ def _fit_family(name: str, train: DataFrame, trees: int, rounds: int):
 
 
 def cross_validate_models(spark: SparkSession, data_dir: str, trees: int = 200, rounds: int = 200, parallelism: int = 8) -> DataFrame:
+    """The persisted five-fold cross-validation report of the three families; see :func:`cross_validation`."""
+    return reuse_stage(spark, f"cross_validation-{trees}-{rounds}", survey._inputs(data_dir, survey.TARGET_INPUTS),
+                       lambda: cross_validation(spark, data_dir, trees, rounds, parallelism))
+
+
+def cross_validation(spark: SparkSession, data_dir: str, trees: int, rounds: int, parallelism: int) -> DataFrame:
     """Five-fold cross-validation of the three families on training rows.
 
     The imputer and scaler are refitted inside each fold on that fold's
@@ -197,64 +209,65 @@ def cross_validate_models(spark: SparkSession, data_dir: str, trees: int = 200,
     return out
 
 
-def train_and_select_model(spark: SparkSession, data_dir: str, trees: int = 200, rounds: int = 200) -> DataFrame:
-    """Fit the three families on the persisted split, compare on test rows, select one and tune its threshold.
+def _trained_pipeline(name: str, fitted: tr.FittedModel, imputer, scaler, threshold: float | None) -> TrainedModel:
+    scaled = name == "logistic_regression"
+    return TrainedModel.build(
+        Manifest(name, f"{name}_v1", tuple(FEATURES), tuple(imputer.medians), tuple(scaler.means) if scaled else None, tuple(scaler.scales) if scaled else None, threshold),
+        fitted.model,
+    )
 
-    Writes the cross-validation report, the selected bundle (feature order,
-    imputer, scaler, model, threshold) and checks that the reloaded bundle
-    scores like the fitted one.
-    """
+
+def _selection(spark: SparkSession, data_dir: str, trees: int, rounds: int) -> DataFrame:
+    """Fit, compare and select; the model is saved with its preparation, and ``saved_at`` names its folder."""
+    cross_validate_models(spark, data_dir, trees, rounds)
     imputer, scaler = _fitted_prep(spark, data_dir)
-    scaled_train = _prepared(spark, data_dir, imputer, scaler, "train")
-    scaled_test = _prepared(spark, data_dir, imputer, scaler, "test")
-    plain_train = imputer.transform(train_rows(spark, data_dir))
-    plain_test = imputer.transform(test_rows(spark, data_dir))
-    inputs = {name: (scaled_train, scaled_test) if name == "logistic_regression" else (plain_train, plain_test)
-              for name in presets.MODEL_ORDER}
-    fitted = tr.fit_concurrently({name: (lambda name=name: _fit_family(name, inputs[name][0], trees, rounds)) for name in presets.MODEL_ORDER})
+    plain = imputer.transform(train_rows(spark, data_dir))
+    fitted = tr.fit_concurrently({
+        name: (lambda name=name, rows=scaler.transform(plain) if name == "logistic_regression" else plain: _fit_family(name, rows, trees, rounds))
+        for name in presets.MODEL_ORDER
+    })
+    test = test_rows(spark, data_dir)
     scored = None
     for name in presets.MODEL_ORDER:
-        s = fitted[name].score(inputs[name][1], keep=["row_id", LABEL]).select(
-            F.lit(name).alias("model_name"), "row_id", F.col(LABEL).alias("label"), "probability"
-        )
-        scored = s if scored is None else scored.unionByName(s)
-    out = stage_dir(spark, "selection", data_dir)
-    scored = write_and_reload(scored, out + "-test_scores")
-    cmp = ev.compare_models(scored.withColumn("split", F.lit("test")))
-    best = ev.select_best_model(cmp).first()["model_name"]
-    sweep = ev.threshold_sweep(scored.filter(F.col("model_name") == best), presets.SWEEP_THRESHOLDS)
-    tuned = ev.best_threshold(sweep, presets.SAVED_THRESHOLD_GRID).first()
-    threshold = None if tuned is None else float(tuned["threshold"])
-    # Persist the selected model and its preprocessing.
-    bundle_dir = out + "-bundle"
-    fitted[best].model.write().save(bundle_dir + "/model")
-    manifest = {"model_name": best, "features": FEATURES, "impute_median": list(imputer.medians),
-                "center": list(scaler.means), "scale": list(scaler.scales), "threshold": threshold,
-                "scaled": best == "logistic_regression"}
-    import json
-
-    spark.createDataFrame([(json.dumps(manifest),)], "manifest string").coalesce(1).write.text(bundle_dir + "/manifest")
-    _check_reload(spark, bundle_dir, fitted[best], scaled_test if best == "logistic_regression" else plain_test)
-    n_test = scored.filter(F.col("model_name") == best).count()
-    return cmp.select(
+        part = _trained_pipeline(name, fitted[name], imputer, scaler, None).score(test, keep=["row_id", LABEL]).select(
+            F.lit(name).alias("model_name"), F.lit("test").alias("split"), "row_id", F.col(LABEL).alias("label"), "probability")
+        scored = part if scored is None else scored.unionByName(part)
+    folder = stage_dir(spark, "selection", data_dir)
+    scored = write_and_reload(scored, f"{folder}/test_scores")
+    compared = ev.compare_models(scored)
+    best = ev.select_best_model(compared).first()["model_name"]
+    own = scored.filter(F.col("model_name") == best)
+    threshold = _tuned_threshold(own.withColumnRenamed("label", LABEL))
+    _trained_pipeline(best, fitted[best], imputer, scaler, threshold).save(spark, f"{folder}/model")
+    reloaded = TrainedModel.load(spark, f"{folder}/model").score(test, keep=["row_id"]).withColumnRenamed("probability", "again")
+    apart = own.join(reloaded, "row_id").agg(F.count("*").alias("n"), F.max(F.abs(F.col("probability") - F.col("again"))).alias("most")).first()
+    if apart["n"] != own.count() or (apart["most"] or 0.0) > 1e-12:
+        raise RuntimeError(f"the saved model scores {apart['n']} test rows, with differences of up to {apart['most']}")
+    return compared.select(
         "model_name", "accuracy", "precision", "recall", "f1", "roc_auc",
         (F.col("model_name") == best).alias("selected"),
         F.when(F.col("model_name") == best, F.lit(threshold)).cast("double").alias("threshold"),
-        F.lit(n_test).cast("bigint").alias("test_rows"),
+        F.lit(apart["n"]).cast("bigint").alias("test_rows"), F.lit(f"{folder}/model").alias("saved_at"),
     )
 
 
-def _check_reload(spark, bundle_dir: str, fitted, rows: DataFrame) -> None:
-    from pyspark.ml.classification import GBTClassificationModel, LogisticRegressionModel, RandomForestClassificationModel
+def _selected(spark: SparkSession, data_dir: str, trees: int, rounds: int) -> DataFrame:
+    return reuse_stage(spark, f"selection-{trees}-{rounds}", survey._inputs(data_dir, survey.TARGET_INPUTS), lambda: _selection(spark, data_dir, trees, rounds))
+
+
+def selected_model(spark: SparkSession, data_dir: str, trees: int = 200, rounds: int = 200) -> TrainedModel:
+    """The selected model, loaded from its folder; trained first unless that was done for the same tables."""
+    return TrainedModel.load(spark, _selected(spark, data_dir, trees, rounds).first()["saved_at"])
 
-    loader = {"logistic_regression": LogisticRegressionModel, "random_forest": RandomForestClassificationModel,
-              "boosted_trees": GBTClassificationModel}[fitted.name]
-    reloaded = tr.FittedModel(fitted.name, loader.load(bundle_dir + "/model"), fitted.features)
-    a = fitted.score(rows, keep=["row_id"]).withColumnRenamed("probability", "p1")
-    b = reloaded.score(rows, keep=["row_id"]).withColumnRenamed("probability", "p2")
-    worst = a.join(b, "row_id").agg(F.max(F.abs(F.col("p1") - F.col("p2")))).first()[0]
-    if worst is not None and worst > 1e-12:
-        raise RuntimeError(f"reloaded bundle scores differ by {worst}")
+
+def train_and_select_model(spark: SparkSession, data_dir: str, trees: int = 200, rounds: int = 200) -> DataFrame:
+    """Fit the three families on the persisted split, compare them on test rows, select one and tune its threshold.
+
+    Persists the modelling table, the split, the cross-validation report and the
+    selected model with all it needs to score raw rows. The saved model is loaded
+    and must score the test rows as before.
+    """
+    return _selected(spark, data_dir, trees, rounds).drop("saved_at")
 
 
 # ---------------------------------------------------------------- fixed bundles on the cohort

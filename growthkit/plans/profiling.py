@@ -9,6 +9,8 @@ from growthkit import presets
 from growthkit.operators import gates
 from growthkit.operators import profile as pr
 from growthkit.operators.clean import dedup_exact
+from growthkit.operators.compare import group_gaps
+from growthkit.operators.odds import odds_ratios
 from growthkit.plans import survey
 from growthkit.sources.modules import SURVEY_MODULES, Modules, read_module
 
@@ -70,6 +72,34 @@ def top_label_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return pr.top_correlated(feature_table(spark, data_dir), VALUE_COLUMNS, presets.LABEL, k=18)
 
 
+def label_correlation_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlations among the 18 columns most correlated with the label: lower triangle with its diagonal."""
+    return pr.correlation_triangle(feature_table(spark, data_dir), VALUE_COLUMNS, presets.LABEL, k=18)
+
+
+def feature_distributions_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Histogram and smoothed density of every continuous feature, both classes over the same 24 bins."""
+    return pr.shared_distributions(feature_table(spark, data_dir), list(presets.FEATURES), presets.LABEL, bins=24, continuous_above=5)
+
+
+def attrition_bias_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the cohort children who didn't reach the feature table differ from those who did."""
+    reached = survey.feature_frame(spark, data_dir).select(F.col("row_id").alias("child_src_row")).distinct().withColumn("kept", F.lit(True))
+    children = survey.cohort_frame(spark, data_dir).join(reached, "child_src_row", "left").withColumn("kept", F.coalesce("kept", F.lit(False)))
+    return group_gaps(children, "kept", presets.ATTRITION_COLUMNS)
+
+
+def adjusted_risk_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Adjusted odds ratio of low height for age for every feature, all others held equal.
+
+    ``anc_unknown`` stays out: it is the group that the other places of care are compared with.
+    """
+    features = [f for f in presets.FEATURES if f != "anc_unknown"]
+    found = odds_ratios(feature_table(spark, data_dir), features, presets.LABEL)
+    rows = [(i, f, *(found[f] or (None, None, None))) for i, f in enumerate(presets.FEATURES) if f in found]
+    return spark.createDataFrame(rows, "feature_idx int, feature string, odds_ratio double, low double, high double")
+
+
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and share of each class."""
     return pr.value_counts(feature_table(spark, data_dir), presets.LABEL).select(

@@ -57,13 +57,17 @@ def valid_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return checked_requests(spark, data_dir).filter("valid")
 
 
+def quarantine_rejected(spark: SparkSession, data_dir: str) -> str:
+    """Write the rejected requests with their errors to a new folder and return it."""
+    folder = stage_dir(spark, "request_quarantine", data_dir)
+    checked_requests(spark, data_dir).filter(~F.col("valid")).select("request_id", "received_at", "source", "errors").write.parquet(folder)
+    return folder
+
+
 def validate_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed features or rejection reasons per distinct request; rejects written to quarantine."""
-    checked = checked_requests(spark, data_dir)
-    out = checked.select("request_id", "received_at", "valid", "errors", *presets.FEATURES)
-    quarantine = stage_dir(spark, "request_quarantine", data_dir)
-    checked.filter(~F.col("valid")).select("request_id", "received_at", "source", "errors").write.parquet(quarantine)
-    return out
+    quarantine_rejected(spark, data_dir)
+    return checked_requests(spark, data_dir).select("request_id", "received_at", "valid", "errors", *presets.FEATURES)
 
 
 def request_validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -172,6 +172,12 @@ EXPLANATION_METHOD = "SHAP"
 WATER_SANITATION_KEYWORDS: tuple[str, ...] = ("water", "air", "toilet", "jamban", "sanitation", "wc", "feces")
 
 # Question labels of the survey module columns: (module, column) -> label.
+# Cohort columns by which children who were lost on the way are compared with those kept.
+ATTRITION_COLUMNS: tuple[str, ...] = (
+    "child_age", "mother_age", "mother_height_cm", "improved_water", "improved_sanitation", "home_ownership",
+    "has_electricity", "has_refrigerator", "has_tv", "quality_floor", "quality_wall", "quality_roof",
+)
+
 CODEBOOK: dict[tuple[str, str], str] = {
     ("bk_ar1", "hhid14"): "Household ID",
     ("bk_ar1", "pid14"): "Person line number in the household roster",

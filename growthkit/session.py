@@ -11,6 +11,8 @@ import hashlib
 import os
 import time
 import uuid
+from functools import lru_cache
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -100,6 +102,13 @@ def input_signature(spark: SparkSession, paths: list[str]) -> str:
     return hashlib.sha1("\n".join(sorted(parts)).encode()).hexdigest()[:16]
 
 
+@lru_cache(maxsize=1)
+def code_signature() -> str:
+    """A hash of this package's source files, so that stages made by other code are not reused."""
+    found = sorted(Path(__file__).parent.rglob("*.py"))
+    return hashlib.sha1(b"\x00".join(f.read_bytes() for f in found)).hexdigest()[:8]
+
+
 def complete_attempts(spark: SparkSession, folder: str) -> list[str]:
     """Sub-folders of ``folder`` whose write finished (they hold ``_SUCCESS``), in name order."""
     fs, hpath = _hadoop_fs(spark, folder)
@@ -115,13 +124,13 @@ def complete_attempts(spark: SparkSession, folder: str) -> list[str]:
 def reuse_stage(spark: SparkSession, stage: str, inputs: list[str], build) -> DataFrame:
     """Read a stage written earlier from the same input files, or build, write and read it.
 
-    The stage folder is named by the stage and a signature of its inputs, so
-    changed inputs get a new folder and unchanged ones are computed once.
+    The stage folder is named by the stage and signatures of its inputs and of this
+    package's code, so changed inputs or code get a new folder and the rest is computed once.
     Each write goes to its own attempt folder; the first finished attempt is
     read, and an unfinished one is left alone rather than deleted.
     """
     root = checkpoint_root(spark)
-    folder = os.path.join(root, "growthkit", "stages", f"{stage}-{input_signature(spark, inputs)}")
+    folder = os.path.join(root, "growthkit", "stages", f"{stage}-{input_signature(spark, inputs)}-{code_signature()}")
     done = complete_attempts(spark, folder)
     if done:
         return spark.read.parquet(done[0])

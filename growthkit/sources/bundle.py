@@ -145,23 +145,45 @@ class ScoringBundle:
         out = out.withColumn("prediction", (F.col("probability") >= F.lit(self.decision_threshold)).cast("int"))
         return out if keep is None else out.select(*keep, "margin", "probability", "prediction")
 
-    def attributions(self) -> Column:
-        """Per-row array of (feature_idx, feature, value, phi) against a zero background."""
+    def attributions(self, background: Background | None = None) -> Column:
+        """Per-row array of (feature_idx, feature, value, phi) against a background; all zeros by default."""
         z = self.standardized()
+        means = background.means if background else (0.0,) * len(self.features)
         return F.array(
             *[
                 F.struct(
                     F.lit(i).alias("feature_idx"),
                     F.lit(f).alias("feature"),
                     z[f].alias("value"),
-                    (F.lit(float(w)) * z[f]).alias("phi"),
+                    (F.lit(float(w)) * (z[f] - F.lit(mean) if mean else z[f])).alias("phi"),
                 )
-                for i, (f, w) in enumerate(zip(self.features, self.coefficient))
+                for i, (f, w, mean) in enumerate(zip(self.features, self.coefficient, means))
             ]
         )
 
 
-def check_feature_order(bundle: ScoringBundle) -> None:
-    """Raise unless the bundle's features are the model's 18 inputs in order."""
-    if tuple(bundle.features) != presets.FEATURES:
-        raise ValueError(f"bundle {bundle.model_name} has features {bundle.features}")
+@dataclass(frozen=True)
+class Background:
+    """The average standardised features of the rows that scores are explained against."""
+
+    features: tuple[str, ...]
+    means: tuple[float, ...]
+
+    @classmethod
+    def fit(cls, bundle: ScoringBundle, rows: DataFrame) -> Background:
+        """One pass over ``rows``; no rows give an all-zero background."""
+        found = rows.agg(*[F.avg(z).alias(f) for f, z in bundle.standardized().items()]).first()
+        return cls(bundle.features, tuple(found[f] or 0.0 for f in bundle.features))
+
+    def base_value(self, bundle: ScoringBundle) -> float:
+        """The log-odds of the average row."""
+        return bundle.intercept + sum(w * m for w, m in zip(bundle.coefficient, self.means))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        spark.createDataFrame(list(zip(self.features, self.means)), "feature string, mean double").coalesce(1).write.json(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, features: tuple[str, ...] = presets.FEATURES) -> Background:
+        """Read a background written by :meth:`save`, in the order of ``features``."""
+        means = {r["feature"]: r["mean"] for r in spark.read.schema("feature string, mean double").json(path).collect()}
+        return cls(tuple(features), tuple(means[f] for f in features))

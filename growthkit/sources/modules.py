@@ -71,6 +71,11 @@ REFERENCE_TABLES: dict[str, T.StructType] = {
     "predictions": _schema(
         "record_id bigint, model_name string, split string, label int, probability double"
     ),
+    "survey_labels": _schema("module string, column_name string, label string"),
+    "tree_nodes": _schema(
+        "model_name string, model_version string, link string, base_score double, threshold double, tree_id int, "
+        "tree_weight double, node_id int, left_child int, right_child int, feature_idx int, split double, value double, cover double"
+    ),
 }
 
 ALL_TABLES: dict[str, T.StructType] = {**SURVEY_MODULES, **REFERENCE_TABLES}
