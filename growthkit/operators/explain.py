@@ -4,27 +4,29 @@
   ensemble (Lundberg et al. 2020). The ensemble's node table (model-sized,
   not data-sized) is broadcast; rows are scored in vectorised NumPy inside
   ``mapInPandas``, one Arrow batch at a time.
-* :func:`sampled_shapley` - permutation-sampling Shapley estimates
-  (Strumbelj and Kononenko 2014) for any model given as a column function,
-  against a fixed background. Rows x permutations x coalition steps are
-  generated with ``explode`` and evaluated by the model in Spark; each
-  permutation's marginal gains come from a window over its few steps.
+* :func:`estimated_shapley` - Shapley estimates for any model by weighted
+  regression over feature coalitions (Lundberg and Lee 2017), against a
+  fixed background.
 * :func:`local_surrogates` - local surrogate explanations (Ribeiro et al.
-  2016): perturbations drawn per explained row from the training bins, the
-  model scores them in Spark, and one weighted ridge fit per row runs in
-  ``applyInPandas`` over that row's samples.
+  2016): perturbations drawn from the training bins, scored by the model, and
+  one weighted ridge fit per row.
+
+The last two take the model as a function of a feature matrix and work within
+each Arrow batch, so samples never become rows.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -221,57 +223,88 @@ def tree_shap(df: DataFrame, table: TreeTable, features: Sequence[str], id_col:
     return df.select(id_col, *[F.col(c).cast("double") for c in names]).mapInPandas(run, schema)
 
 
-# ---------------------------------------------------------------- sampled Shapley
-
-def sampled_shapley(
-    df: DataFrame,
-    features: Sequence[str],
-    model: Callable[[dict[str, Column]], Column],
-    id_col: str = "request_id",
-    permutations: int = 16,
-    seed: int = 42,
-    background: dict[str, float] | None = None,
-) -> DataFrame:
-    """Permutation-sampling Shapley estimates of ``model`` per row and feature.
-
-    ``model`` maps feature columns to the explained output. Features outside
-    a coalition take their ``background`` value (0 by default). Each
-    permutation adds features in a seeded random order; a feature's estimate
-    is its mean gain over the permutations, so the estimates of a row sum to
-    f(x) - f(background) exactly. One row per (row, permutation) evaluates the
-    model on all of that permutation's coalitions at once; the gains are then
-    averaged with partial aggregation. Output: ``id, feature_idx, feature,
-    phi, base_value, output``.
+# ---------------------------------------------------------------- any model
+
+Model = Callable[[np.ndarray], np.ndarray]
+"""A model as a function from a matrix of feature values, one row per case, to one output each."""
+
+
+def coalitions(m: int, most: int, seed: int = 42) -> tuple[np.ndarray, np.ndarray]:
+    """Sets of features ``[set, feature]`` and their weights in the regression that gives Shapley values.
+
+    All proper subsets if there are at most ``most``. Else the smallest and largest ones,
+    which weigh most, and random ones with their complements for the sizes between.
     """
-    names = list(features)
-    m = len(names)
-    bg = background or {f: 0.0 for f in names}
-    perms = df.select(
-        id_col, *[F.col(f).cast("double") for f in names],
-        F.explode(F.sequence(F.lit(0), F.lit(permutations - 1))).alias("_perm"),
-    )
-    # Position of each feature in this row's permutation: rank of a seeded hash.
-    keys = F.array(*[F.struct(F.xxhash64(F.lit(seed), F.col(id_col), F.col("_perm"), F.lit(i)).alias("h"), F.lit(i).alias("i")) for i in range(m)])
-    perms = perms.withColumn("_order", F.transform(F.sort_array(keys), lambda s: s["i"]))
-    perms = perms.select(id_col, "_perm", "_order", *names,
-                         *[(F.array_position(F.col("_order"), F.lit(i)) - 1).cast("int").alias(f"_p{i}") for i in range(m)])
-    outputs = []
-    for k in range(m + 1):
-        inputs = {f: F.when(F.col(f"_p{i}") < F.lit(k), F.col(f)).otherwise(F.lit(float(bg[f]))) for i, f in enumerate(names)}
-        outputs.append(model(inputs))
-    evaluated = perms.select(id_col, "_order", F.array(*outputs).alias("_f"))
-    gains = evaluated.select(
-        id_col,
-        F.element_at("_f", 1).alias("_base"),
-        F.element_at("_f", m + 1).alias("_out"),
-        F.posexplode(F.transform(F.col("_order"), lambda feat, k: F.struct(
-            feat.alias("feature_idx"), (F.element_at("_f", k + 2) - F.element_at("_f", k + 1)).alias("gain")))).alias("_k", "_g"),
-    )
-    phi = gains.groupBy(id_col, F.col("_g.feature_idx").cast("int").alias("feature_idx")).agg(
-        F.avg("_g.gain").alias("phi"), F.first("_base").alias("base_value"), F.first("_out").alias("output")
-    )
-    names_col = F.element_at(F.array(*[F.lit(f) for f in names]), F.col("feature_idx") + 1)
-    return phi.select(id_col, "feature_idx", names_col.alias("feature"), "phi", "base_value", "output")
+    def kernel(size: int) -> float:
+        return (m - 1) / (size * (m - size))
+
+    sets, weights, left = [], [], most
+    sizes = sorted(range(1, m), key=lambda s: min(s, m - s))
+    while sizes and (both := {sizes[0], m - sizes[0]}) and sum(math.comb(m, s) for s in both) <= left:
+        for size in both:
+            every = [np.isin(np.arange(m), c) for c in itertools.combinations(range(m), size)]
+            sets += every
+            weights += [kernel(size) / len(every)] * len(every)
+            left -= len(every)
+            sizes.remove(size)
+    if sizes:
+        chance, shares, drawn = np.random.default_rng(seed), np.array([kernel(s) for s in sizes]), max(1, left // 2)
+        for size in chance.choice(sizes, drawn, p=shares / shares.sum()):
+            own = np.isin(np.arange(m), chance.choice(m, size, replace=False))
+            sets += [own, ~own]
+            weights += [shares.sum() / (2 * drawn)] * 2
+    return np.array(sets).reshape(-1, m), np.array(weights)
+
+
+def shapley_estimates(x: np.ndarray, model: Model, background: np.ndarray, sets: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, float, np.ndarray]:
+    """Shapley values (rows x features), the background's output, and the rows' outputs.
+
+    The model is evaluated on every row with the features outside each set taken from the
+    background. A weighted regression on set membership, held to sum to the
+    output's distance from the background's, then gives all features' values at once.
+    """
+    m = x.shape[1]
+    base, output = float(model(background[None])[0]), model(x)
+    if m == 1:
+        return (output - base)[:, None], base, output
+    moved = np.where(sets[None], x[:, None], background[None, None]).reshape(-1, m)
+    gains = model(moved).reshape(len(x), -1) - base
+    design = sets.astype(float)
+    inverse = np.linalg.pinv((design * weights[:, None]).T @ design, hermitian=True)
+    free = (gains * weights) @ design @ inverse
+    spread = inverse.sum(axis=0)
+    return free + ((output - base - free.sum(axis=1)) / spread.sum())[:, None] * spread, base, output
+
+
+SHAPLEY_CELLS = 1 << 22
+
+
+def estimated_shapley(df: DataFrame, features: Sequence[str], model: Model, id_col: str = "request_id", most_sets: int = 512,
+                      background: Sequence[float] | None = None) -> DataFrame:
+    """Shapley estimates of any ``model`` per row and feature, against a fixed background (0 by default).
+
+    Exact for models of few features (``2 ** features`` up to ``most_sets``) and for sums of
+    single features; always a row's estimates sum to f(x) - f(background). Everything
+    happens within the batch that holds a row, so nothing is shuffled. Output: ``id,
+    feature_idx, feature, phi, base_value, output``.
+    """
+    names, m = list(features), len(features)
+    fixed = np.zeros(m) if background is None else np.array(background, float)
+    sets, weights = coalitions(m, most_sets)
+    rows = max(1, SHAPLEY_CELLS // max(1, sets.size))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, rows):
+                part = batch.slice(start, rows)
+                x = np.stack([part.column(f).to_numpy(zero_copy_only=False) for f in names], axis=1)
+                phi, base, output = shapley_estimates(x, model, fixed, sets, weights)
+                at = np.repeat(np.arange(len(x)), m)
+                yield pa.RecordBatch.from_arrays([part.column(id_col).take(pa.array(at)), pa.array(np.tile(np.arange(m, dtype=np.int32), len(x))), pa.array(phi.reshape(-1)),
+                                                  pa.array(np.full(len(at), base)), pa.array(output[at])], names=[id_col, "feature_idx", "phi", "base_value", "output"])
+
+    found = df.select(id_col, *[F.col(f).cast("double").alias(f) for f in names]).mapInArrow(run, f"{id_col} long, feature_idx int, phi double, base_value double, output double")
+    return found.select(id_col, "feature_idx", F.array(*[F.lit(f) for f in names])[F.col("feature_idx")].alias("feature"), "phi", "base_value", "output")
 
 
 # ---------------------------------------------------------------- local surrogates
@@ -328,96 +361,62 @@ def learn_bins(train: DataFrame, features: Sequence[str], continuous: Sequence[s
     return stats
 
 
-def _bin_of(b: Binning, v: Column) -> Column:
+def bin_of(b: Binning, values: np.ndarray) -> np.ndarray:
+    """The bin of each value; -1 for a category that no training row has."""
     if b.kind == "quartile":
-        e = b.edges
-        return F.when(v <= e[0], 0).when(v <= e[1], 1).when(v <= e[2], 2).otherwise(3)
-    expr = F.lit(-1)
-    for i, rep in reversed(list(enumerate(b.reps))):
-        expr = F.when(v == F.lit(rep), F.lit(i)).otherwise(expr)
-    return expr
+        return np.searchsorted(b.edges, values, side="left")
+    same = values[:, None] == np.array(b.reps)[None]
+    return np.where(same.any(axis=1), same.argmax(axis=1), -1)
 
 
-def _rule(b: Binning, k: int) -> str:
+def rule(b: Binning, k: int, value: float) -> str:
+    """Bin ``k`` in words, for a row with the given value."""
     if b.kind == "quartile":
         e = [f"{x:.2f}" for x in b.edges]
         return [f"{b.feature} <= {e[0]}", f"{e[0]} < {b.feature} <= {e[1]}", f"{e[1]} < {b.feature} <= {e[2]}", f"{b.feature} > {e[2]}"][k]
-    rep = b.reps[k] if 0 <= k < len(b.reps) else float("nan")
-    return f"{b.feature}={rep:g}"
-
-
-def local_surrogates(
-    rows: DataFrame,
-    bins: list[Binning],
-    model: Callable[[dict[str, Column]], Column],
-    id_col: str = "row_id",
-    samples: int = 5000,
-    seed: int = 42,
-    kernel_width: float | None = None,
-    alpha: float = 1.0,
-) -> DataFrame:
+    return f"{b.feature}={value:g}"
+
+
+def surrogate_weights(row: np.ndarray, own: np.ndarray, drawn: np.ndarray, drawn_values: np.ndarray, model: Model, width: float, alpha: float) -> np.ndarray:
+    """Weights of the linear surrogate around one row, fitted to the model's output on the drawn samples.
+
+    ``own`` are the row's bins. A sample agrees with the row where it drew the same bin, and
+    has the row's value there. Closer samples weigh more; ``alpha`` is the ridge penalty.
+    """
+    same = drawn == own
+    output = model(np.where(same, row, drawn_values))
+    weights = np.exp(-(~same).sum(axis=1) / width**2)
+    agrees = same - np.average(same, axis=0, weights=weights)
+    moment = (agrees * weights[:, None]).T
+    return np.linalg.solve(moment @ agrees + alpha * np.eye(len(row)), moment @ (output - np.average(output, weights=weights)))
+
+
+def local_surrogates(rows: DataFrame, bins: list[Binning], model: Model, id_col: str = "row_id", samples: int = 5000, seed: int = 42,
+                     kernel_width: float | None = None, alpha: float = 1.0) -> DataFrame:
     """Per explained row and feature: rule text, surrogate weight, direction and absolute weight.
 
-    Each of ``samples`` perturbations draws every feature's bin from the
-    training frequencies with a seeded hash; the model scores the bin's
-    representative value (the row's own value when the bin matches). The
-    surrogate is a weighted ridge regression of the model output on "same bin
-    as the row" indicators, weighted by an exponential kernel of width
-    ``0.75 * sqrt(features)`` on the distance in indicator space.
+    ``samples`` perturbations draw every feature's bin by its frequency among the training
+    rows; they are drawn once for all rows, with the row itself added as one more. The
+    surrogate is a weighted ridge regression of the model's output on "same bin as the row",
+    with an exponential kernel of width ``0.75 * sqrt(features)``. Samples and sums stay within
+    the batch that holds the row.
     """
-    feats = [b.feature for b in bins]
-    d = len(feats)
+    names, d = [b.feature for b in bins], len(bins)
     width = kernel_width or 0.75 * math.sqrt(d)
-    base = rows.select(id_col, *[F.col(f).cast("double") for f in feats])
-    base = base.withColumns({f"_rb_{b.feature}": _bin_of(b, F.col(b.feature)) for b in bins})
-    s = base.withColumn("_s", F.explode(F.sequence(F.lit(0), F.lit(samples - 1))))
-    draws, inputs, same = {}, {}, {}
-    for i, b in enumerate(bins):
-        u = (F.pmod(F.xxhash64(F.lit(seed), F.col(id_col), F.col("_s"), F.lit(i)), F.lit(1_000_003)) / F.lit(1_000_003.0))
-        cum, expr = 0.0, F.lit(len(b.freqs) - 1)
-        bounds = []
-        for k, p in enumerate(b.freqs):
-            cum += p
-            bounds.append((k, cum))
-        for k, c in reversed(bounds):
-            expr = F.when(u < F.lit(c), F.lit(k)).otherwise(expr)
-        # Sample 0 is the row itself.
-        drawn = F.when(F.col("_s") == 0, F.col(f"_rb_{b.feature}")).otherwise(expr)
-        draws[b.feature] = drawn
-    s = s.withColumns({f"_db_{f}": c for f, c in draws.items()})
-    for b in bins:
-        same[b.feature] = (F.col(f"_db_{b.feature}") == F.col(f"_rb_{b.feature}")).cast("double")
-        rep = F.element_at(F.array(*[F.lit(r) for r in b.reps]), F.col(f"_db_{b.feature}") + 1)
-        inputs[b.feature] = F.when(same[b.feature] == 1.0, F.col(b.feature)).otherwise(rep)
-    # The d indicators travel as one integer bitmask, so the shuffle to the per-row fit stays narrow.
-    mask = sum(same[f].cast("long") * F.lit(1 << i) for i, f in enumerate(feats))
-    misses = sum(F.lit(1.0) - same[f] for f in feats)
-    scored = s.select(id_col, mask.alias("_mask"), model(inputs).alias("_y"), F.exp(-misses / F.lit(width * width)).alias("_w"))
-    rules = {f: [_rule(b, k) for k in range(max(len(b.reps), 4))] for f, b in zip(feats, bins)}
-    row_bins = base.select(id_col, *[F.col(f"_rb_{f}") for f in feats])
-
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        bits = pdf["_mask"].to_numpy(dtype=np.int64)
-        z = ((bits[:, None] >> np.arange(d, dtype=np.int64)[None, :]) & 1).astype(float)
-        y = pdf["_y"].to_numpy()
-        w = pdf["_w"].to_numpy()
-        zm = np.average(z, axis=0, weights=w)
-        ym = np.average(y, weights=w)
-        zc, yc = z - zm, y - ym
-        a = (zc * w[:, None]).T @ zc + alpha * np.eye(d)
-        coef = np.linalg.solve(a, (zc * w[:, None]).T @ yc)
-        return pd.DataFrame({id_col: pdf[id_col].iloc[0], "feature_idx": np.arange(d, dtype=np.int32), "weight": coef})
-
-    weights = scored.groupBy(id_col).applyInPandas(fit, f"{id_col} long, feature_idx int, weight double")
-    rule_map = F.create_map(*[x for f, rs in rules.items() for k, r in enumerate(rs) for x in (F.lit(f"{f}|{k}"), F.lit(r))])
-    long = row_bins.select(id_col, F.posexplode(F.array(*[F.col(f"_rb_{f}") for f in feats])).alias("feature_idx", "_bin"))
-    names = F.element_at(F.array(*[F.lit(f) for f in feats]), F.col("feature_idx") + 1)
-    long = long.withColumn("feature", names).withColumn(
-        "rule", F.try_element_at(rule_map, F.concat(F.col("feature"), F.lit("|"), F.col("_bin").cast("string")))
-    )
-    out = weights.join(long, [id_col, "feature_idx"])
-    return out.select(
-        id_col, "feature_idx", "feature", "rule", "weight",
-        F.when(F.col("weight") > 0, "increase_risk").otherwise("decrease_risk").alias("direction"),
-        F.abs("weight").alias("abs_weight"),
-    )
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chance = np.random.default_rng(seed)
+        drawn = np.stack([chance.choice(len(b.freqs), samples, p=np.array(b.freqs) / sum(b.freqs)) for b in bins], axis=1)
+        values = np.stack([np.array(b.reps)[drawn[:, i]] for i, b in enumerate(bins)], axis=1)
+        for batch in batches:
+            x = np.stack([batch.column(f).to_numpy(zero_copy_only=False) for f in names], axis=1)
+            own = np.stack([bin_of(b, x[:, i]) for i, b in enumerate(bins)], axis=1) if len(x) else x
+            for i in range(len(x)):
+                found = surrogate_weights(x[i], own[i], np.vstack([own[i], drawn]), np.vstack([x[i], values]), model, width, alpha)
+                rules = [rule(b, int(k), v) for b, k, v in zip(bins, own[i], x[i])]
+                yield pa.RecordBatch.from_arrays([batch.column(id_col).take(pa.array([i] * d)), pa.array(np.arange(d, dtype=np.int32)), pa.array(names), pa.array(rules), pa.array(found)],
+                                                 names=[id_col, "feature_idx", "feature", "rule", "weight"])
+
+    given = rows.select(id_col, *[F.col(f).cast("double").alias(f) for f in names])
+    out = given.mapInArrow(run, f"{id_col} long, feature_idx int, feature string, rule string, weight double")
+    return out.select("*", F.when(F.col("weight") > 0, "increase_risk").otherwise("decrease_risk").alias("direction"), F.abs("weight").alias("abs_weight"))

@@ -1,9 +1,9 @@
-"""Explanation jobs: tree attributions, sampled Shapley estimates and local surrogates."""
+"""Explanation jobs: tree attributions, Shapley estimates for any model, and local surrogates."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
 
 from growthkit import presets
 from growthkit.operators import explain as xp
@@ -31,18 +31,15 @@ def tree_attributions(spark: SparkSession, data_dir: str, rounds: int = 200) ->
     return xp.tree_shap(rows, table, FEATURES, "row_id")
 
 
-def _bundle_probability(b):
-    def model(inputs: dict[str, Column]) -> Column:
-        margin = F.lit(b.intercept)
-        for f, w in zip(b.features, b.coefficient):
-            margin = margin + F.lit(float(w)) * inputs[f]
-        return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
+def logistic(coefficients, intercept: float, center=0.0, scale=1.0) -> xp.Model:
+    """P(class 1) of a linear model, as a function of a feature matrix."""
+    weights = np.asarray(coefficients, float) / scale
+    start = float(intercept) - float(np.sum(weights * center))
+    return lambda x: 1 / (1 + np.exp(-(x @ weights + start)))
 
-    return model
 
-
-def model_agnostic_attributions(spark: SparkSession, data_dir: str, permutations: int = 16) -> DataFrame:
-    """Sampled Shapley estimates of the serving bundle's probability for every valid request.
+def model_agnostic_attributions(spark: SparkSession, data_dir: str, most_sets: int = 512) -> DataFrame:
+    """Shapley estimates of the serving bundle's probability for every valid request.
 
     The model sees standardised inputs and the background is all zeros
     there; a row's estimates sum to its probability minus the background's.
@@ -50,28 +47,19 @@ def model_agnostic_attributions(spark: SparkSession, data_dir: str, permutations
     b = requests.bundle(spark, data_dir)
     z = b.standardized()
     rows = requests.valid_requests(spark, data_dir).select("request_id", *[z[f].alias(f) for f in b.features])
-    return xp.sampled_shapley(rows, list(b.features), _bundle_probability(b), "request_id", permutations=permutations)
+    return xp.estimated_shapley(rows, b.features, logistic(b.coefficient, b.intercept), "request_id", most_sets)
 
 
 def local_surrogate_explanations(spark: SparkSession, data_dir: str, samples: int = 5000) -> DataFrame:
     """Local surrogate explanations of the trained logistic model for every test row.
 
     Bins come from the training rows (quartiles for the two continuous
-    features, observed values for the rest); each test row gets ``samples``
+    features, observed values for the rest); each test row is explained with ``samples``
     perturbations.
     """
     imputer, scaler = modelling._fitted_prep(spark, data_dir)
     fitted = modelling._fit_logistic(spark, data_dir, imputer, scaler)
-    coefs = fitted.model.coefficients.toArray()
-    intercept = float(fitted.model.intercept)
-
-    def model(inputs: dict[str, Column]) -> Column:
-        margin = F.lit(intercept)
-        for f, w, m, s in zip(FEATURES, coefs, scaler.means, scaler.scales):
-            margin = margin + F.lit(float(w)) * (inputs[f] - F.lit(m)) / F.lit(s)
-        return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
-
+    model = logistic(fitted.model.coefficients.toArray(), fitted.model.intercept, np.array(scaler.means), np.array(scaler.scales))
     train = imputer.transform(modelling.train_rows(spark, data_dir))
     bins = xp.learn_bins(train, FEATURES, sorted(presets.FRACTIONAL_FEATURES))
-    rows = imputer.transform(modelling.test_rows(spark, data_dir))
-    return xp.local_surrogates(rows, bins, model, "row_id", samples=samples)
+    return xp.local_surrogates(imputer.transform(modelling.test_rows(spark, data_dir)), bins, model, "row_id", samples=samples)

@@ -12,7 +12,8 @@ from growthkit.operators.clean import dedup_exact
 from growthkit.operators.compare import group_gaps
 from growthkit.operators.odds import odds_ratios
 from growthkit.plans import survey
-from growthkit.sources.modules import SURVEY_MODULES, Modules, read_module
+from growthkit.session import stage_dir, write_and_reload
+from growthkit.sources.modules import SURVEY_MODULES, Modules, read_module, read_table
 
 VALUE_COLUMNS = [*presets.FEATURES, presets.LABEL]
 
@@ -145,25 +146,25 @@ def _per_module(spark: SparkSession, data_dir: str, build) -> DataFrame:
 
 
 def inventory_survey_variables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type, missing share and first distinct values of every column of every module.
+    """The written inventory: type, missing share and first distinct values of every column of every module.
 
     A module that cannot be read (missing file, drifted schema) is reported
     in a separate table next to the inventory rather than skipped.
     """
-    from growthkit.session import stage_dir
-
     good, bad = [], []
     for name in SURVEY_MODULES:
         try:
             good.append(pr.module_inventory(read_module(spark, data_dir, name), name))
         except Exception as exc:  # an unreadable module is a finding, not a crash
-            bad.append((name, type(exc).__name__, str(exc)[:500]))
+            bad.append((name, type(exc).__name__, str(exc)))
     out = stage_dir(spark, "inventory", data_dir)
     spark.createDataFrame(bad, "module string, error string, message string").write.parquet(out + "-unreadable")
+    if not good:
+        raise ValueError(f"no survey module under {data_dir} can be read; see {out}-unreadable")
     result = good[0]
     for g in good[1:]:
         result = result.unionByName(g)
-    return result
+    return write_and_reload(result, out)
 
 
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,13 +175,11 @@ def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_variables_by_label(spark: SparkSession, data_dir: str, keywords=presets.WATER_SANITATION_KEYWORDS) -> DataFrame:
     """Module columns whose question label contains any keyword, with missing share and three samples.
 
-    Labels come from the survey code book; matching is a case-insensitive
+    Labels are the questions as printed in the survey's code book (``survey_labels``); matching is a case-insensitive
     substring test, so a short keyword also finds longer words that contain it.
     """
     m = Modules(spark, data_dir)
-    book = spark.createDataFrame(
-        [(mod, col, label) for (mod, col), label in presets.CODEBOOK.items()], "source_file string, column_name string, label string"
-    )
+    book = read_table(spark, data_dir, "survey_labels").select(F.col("module").alias("source_file"), "column_name", "label").distinct()
     hit = F.lit(False)
     for kw in keywords:
         hit = hit | F.lower(F.col("label")).contains(kw.lower())

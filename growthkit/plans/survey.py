@@ -34,11 +34,13 @@ def ingest_survey_modules(spark: SparkSession, data_dir: str, out_dir: str | Non
     is rejected). Rows whose household id is not seven digits, or whose
     person id is present but not a plain number, go to a quarantine table
     with the module name and reason; all other rows, repeats included, are
-    landed. Each run lands into its own new folder (the newest is current),
-    so a rerun never appends to an earlier landing. Returns the row counts
-    per module.
+    landed. Each run lands into its own new folder, inside ``out_dir`` if given, whose
+    name begins with the time of the run. The newest one is current, so a rerun
+    replaces an earlier landing without appending to it or deleting it. Returns the row
+    counts per module.
     """
-    out_dir = out_dir or stage_dir(spark, "landed", data_dir)
+    new_run = stage_dir(spark, "landed", data_dir)
+    out_dir = f"{out_dir}/{new_run.rpartition('/')[2]}" if out_dir else new_run
     counts = []
     quarantine_paths = []
     for name in SURVEY_MODULES:

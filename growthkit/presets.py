@@ -171,54 +171,8 @@ EXPLANATION_METHOD = "SHAP"
 # Keywords of the water and sanitation variable search (English and Indonesian).
 WATER_SANITATION_KEYWORDS: tuple[str, ...] = ("water", "air", "toilet", "jamban", "sanitation", "wc", "feces")
 
-# Question labels of the survey module columns: (module, column) -> label.
 # Cohort columns by which children who were lost on the way are compared with those kept.
 ATTRITION_COLUMNS: tuple[str, ...] = (
     "child_age", "mother_age", "mother_height_cm", "improved_water", "improved_sanitation", "home_ownership",
     "has_electricity", "has_refrigerator", "has_tv", "quality_floor", "quality_wall", "quality_roof",
 )
-
-CODEBOOK: dict[tuple[str, str], str] = {
-    ("bk_ar1", "hhid14"): "Household ID",
-    ("bk_ar1", "pid14"): "Person line number in the household roster",
-    ("bk_ar1", "pidlink"): "Person ID linking records across books",
-    ("bk_ar1", "ar11"): "Line number of the member's mother",
-    ("bk_ar1", "ar16"): "Highest level of schooling attended",
-    ("bk_ar1", "ar15c"): "Main activity during the past week",
-    ("b5_cov", "hhid14"): "Household ID",
-    ("b5_cov", "pid14"): "Child line number in the household roster",
-    ("b5_cov", "pidlink"): "Child person ID",
-    ("b5_cov", "age"): "Child age in years",
-    ("b5_cov", "sex"): "Child sex",
-    ("b5_cov", "dob_mth"): "Child month of birth",
-    ("b5_cov", "dob_yr"): "Child year of birth",
-    ("b4_cov", "hhid14"): "Household ID",
-    ("b4_cov", "pid14"): "Woman line number in the household roster",
-    ("b4_cov", "pidlink"): "Woman person ID",
-    ("b4_cov", "age"): "Woman age in years",
-    ("b4_ch1", "hhid14"): "Household ID",
-    ("b4_ch1", "pid14"): "Mother line number in the household roster",
-    ("b4_ch1", "ch_no"): "Pregnancy number",
-    ("b4_ch1", "ch07_id"): "Roster line of the child from this pregnancy",
-    ("b4_ch1", "ch19a"): "Place of antenatal care",
-    ("b4_ch1", "ch20gb"): "Insurance scheme that paid for the delivery",
-    ("bus_us", "hhid14"): "Household ID",
-    ("bus_us", "pidlink"): "Measured person ID",
-    ("bus_us", "us04"): "Height in centimetres",
-    ("bus_us", "us05"): "Position when height was measured",
-    ("b5_time", "pidlink"): "Child person ID",
-    ("b5_time", "ivwday"): "Interview day",
-    ("b5_time", "ivwmth"): "Interview month",
-    ("b5_time", "ivwyr"): "Interview year",
-    ("b2_kr", "hhid14"): "Household ID",
-    ("b2_kr", "kr03"): "Ownership of the house the household occupies",
-    ("b2_kr", "kr11"): "Electricity in the house",
-    ("b2_kr", "kr13"): "Main source of drinking water (sumber air minum)",
-    ("b2_kr", "kr20"): "Toilet facility used by most members (jamban)",
-    ("b2_kr", "kr23"): "Household owns a refrigerator",
-    ("b2_kr", "kr24a"): "Household owns a television",
-    ("bk_krk", "hhid14"): "Household ID",
-    ("bk_krk", "krk08"): "Main material of the floor",
-    ("bk_krk", "krk09"): "Main material of the outer walls",
-    ("bk_krk", "krk10"): "Main material of the roof",
-}

@@ -2,10 +2,11 @@
 
 Pipeline per micro-batch:
 
-1. Requests are keyed by ``request_id``. A small state per id (the arrival
-   time already answered) is kept by Spark's state store, so a retry of an
-   answered id produces nothing new, whichever batch it lands in; within a
-   batch the earliest arrival of an id wins.
+1. Requests are grouped by ``request_id`` in a streaming aggregation, whose state keeps
+   each id's earliest arrival and the times of the first and the latest batch that held it.
+   An id is new when those two are the same, so a retry of an answered id produces
+   nothing, whichever batch it lands in. Spark records the time of every batch in the
+   checkpoint, so a replayed batch decides alike. State lives on disk (RocksDB).
 2. Each first arrival is checked against the input contract. Valid ones
    are scored and explained with the same column expressions as the batch
    jobs; invalid ones go to a quarantine table with their errors.
@@ -20,12 +21,11 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from growthkit import presets
 from growthkit.operators import score as sc
@@ -34,34 +34,19 @@ from growthkit.sources.bundle import ScoringBundle
 from growthkit.sources.modules import REFERENCE_TABLES
 
 REQUEST_SCHEMA = REFERENCE_TABLES["score_requests"]
-FIRST_SCHEMA = "request_id long, source string, hhid14 string, sent_at timestamp_ntz, received_at timestamp_ntz, payload string"
-STATE_SCHEMA = "answered_at timestamp_ntz"
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 OUTPUT_COLUMNS = ("request_id", "received_at", "prediction", "risk_label", "probability", "response")
 
 
-def _first_arrivals(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Emit an id's earliest arrival once; later arrivals of an answered id are dropped."""
-    if state.exists:
-        for _ in batches:
-            pass
-        return
-    parts = [b for b in batches if len(b)]
-    if not parts:
-        return
-    if len(parts) == 1 and len(parts[0]) == 1:
-        first = parts[0]
-    else:
-        rows = pd.concat(parts, ignore_index=True)
-        first = rows.sort_values(["received_at", "payload", "source"], kind="mergesort", na_position="last").iloc[[0]]
-    state.update((first["received_at"].iloc[0],))
-    yield first[["request_id", "source", "hhid14", "sent_at", "received_at", "payload"]]
-
-
 def first_arrival_stream(requests: DataFrame) -> DataFrame:
-    """Streaming first arrival per request id, held in streaming state."""
-    return requests.groupBy("request_id").applyInPandasWithState(
-        _first_arrivals, FIRST_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+    """First arrival of every request id that no earlier batch held; for output mode ``update``.
+
+    Of several arrivals in one batch the earliest counts, ties by payload and source.
+    """
+    arrival = F.struct("received_at", "payload", "source", "hhid14", "sent_at")
+    seen = requests.select("request_id", arrival.alias("arrival"), F.current_timestamp().alias("batch_time")).groupBy("request_id").agg(
+        F.min("arrival").alias("first"), F.min("batch_time").alias("first_batch"), F.max("batch_time").alias("latest_batch"))
+    return seen.where("first_batch = latest_batch").select("request_id", "first.*")
 
 
 def score_batch(batch: DataFrame, bundle: ScoringBundle) -> tuple[DataFrame, DataFrame]:
@@ -75,6 +60,18 @@ def score_batch(batch: DataFrame, bundle: ScoringBundle) -> tuple[DataFrame, Dat
     return out, bad
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside keep their state in RocksDB, so it may outgrow the executors' memory."""
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key)
+    spark.conf.set(key, STATE_STORE)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def start_scoring_stream(
     spark: SparkSession,
     source_dir: str,
@@ -101,15 +98,21 @@ def start_scoring_stream(
         pending = {k: t for k, t in targets.items() if not complete_attempts(spark, t)}
         if not pending:
             return
-        out, bad = score_batch(batch, bundle)
-        attempt = uuid.uuid4().hex[:12]
-        frames = {"out": out, "bad": bad}
-        for key, target in pending.items():
-            frames[key].write.parquet(f"{target}/attempt={attempt}")
-
-    writer = firsts.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
+        # Both outputs read the batch, and computing it again would read the state again.
+        held = batch.repartition(batch.sparkSession.sparkContext.defaultParallelism).persist()
+        try:
+            out, bad = score_batch(held, bundle)
+            attempt = uuid.uuid4().hex[:12]
+            frames = {"out": out, "bad": bad}
+            for key, target in pending.items():
+                frames[key].write.parquet(f"{target}/attempt={attempt}")
+        finally:
+            held.unpersist()
+
+    writer = firsts.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    with state_on_disk(spark):
+        return writer.start()
 
 
 def finished_batches(spark: SparkSession, folder: str) -> list[str]:

@@ -1,4 +1,4 @@
-"""Tree attributions against brute-force Shapley values, sampled Shapley laws, local surrogates."""
+"""Tree attributions against brute-force Shapley values, Shapley estimates and local surrogates."""
 
 from __future__ import annotations
 
@@ -73,25 +73,46 @@ def test_forest_tables_read_class_shares(spark):
         np.testing.assert_allclose(phi[r], _brute_force(table, x[r]), atol=1e-9)
 
 
-def test_sampled_shapley_is_exact_on_a_linear_margin(spark):
-    weights = [0.5, -1.25, 2.0]
-    rows = spark.createDataFrame([(1, 1.0, 2.0, -0.5), (2, 0.0, -1.0, 3.0)], "request_id long, a double, b double, c double")
-
-    def margin(inputs):
-        return F.lit(0.3) + sum(F.lit(w) * inputs[f] for w, f in zip(weights, "abc"))
-
-    got = {(r["request_id"], r["feature"]): r["phi"] for r in xp.sampled_shapley(rows, ["a", "b", "c"], margin, permutations=5).collect()}
-    for rid, vals in [(1, (1.0, 2.0, -0.5)), (2, (0.0, -1.0, 3.0))]:
-        for w, f, v in zip(weights, "abc", vals):
-            assert abs(got[(rid, f)] - w * v) < 1e-12
-
-
-def test_sampled_shapley_sums_to_output_gap(spark):
-    rows = spark.createDataFrame([(1, 1.0, 2.0), (2, -2.0, 0.5)], "request_id long, a double, b double")
+def _exact_shapley(model, x, background):
+    """Shapley values from all orders of adding features to the background."""
+    phi, orders = np.zeros(len(x)), list(itertools.permutations(range(len(x))))
+    for order in orders:
+        at = np.array(background, float)
+        for i in order:
+            before = model(at[None])[0]
+            at[i] = x[i]
+            phi[i] += (model(at[None])[0] - before) / len(orders)
+    return phi
 
-    def prob(inputs):
-        return F.lit(1.0) / (F.lit(1.0) + F.exp(-(inputs["a"] * inputs["b"] + inputs["a"])))
 
-    out = xp.sampled_shapley(rows, ["a", "b"], prob, permutations=8).toPandas()
-    for _, g in out.groupby("request_id"):
-        assert abs(g["phi"].sum() - (g["output"].iloc[0] - g["base_value"].iloc[0])) < 1e-12
+def test_estimates_are_exact_on_small_models(spark):
+    def model(x):
+        return 1 / (1 + np.exp(-(x[:, 0] * x[:, 1] + np.maximum(x[:, 2], 0.5) - x[:, 3])))
+
+    x = np.random.default_rng(2).normal(size=(7, 4))
+    rows = spark.createDataFrame([(i, *map(float, r)) for i, r in enumerate(x)], "request_id long, a double, b double, c double, d double").repartition(3)
+    got = {(r["request_id"], r["feature_idx"]): r for r in xp.estimated_shapley(rows, list("abcd"), model, background=[0.1, 0, -1, 2]).collect()}
+    for i, row in enumerate(x):
+        assert np.allclose([got[(i, j)]["phi"] for j in range(4)], _exact_shapley(model, row, [0.1, 0, -1, 2]))
+        assert math.isclose(got[(i, 0)]["output"], model(row[None])[0])
+
+
+def test_estimates_of_many_features_are_exact_on_sums_and_always_add_up():
+    weights, x = np.arange(18) - 6.5, np.random.default_rng(5).normal(size=(3, 18))
+    sets, shares = xp.coalitions(18, 512)
+    assert len(sets) <= 512
+    phi, base, _ = xp.shapley_estimates(x, lambda v: v @ weights + 0.3, np.zeros(18), sets, shares)
+    assert np.allclose(phi, x * weights) and math.isclose(base, 0.3)
+    phi, base, output = xp.shapley_estimates(x, lambda v: np.tanh(v @ weights), np.zeros(18), sets, shares)
+    assert np.allclose(phi.sum(axis=1), output - base)
+
+
+def test_local_surrogates_find_a_planted_slope(spark):
+    train = spark.createDataFrame([(i, float(i % 40), float(i % 3), float(i % 2)) for i in range(240)], "row_id long, a double, b double, c double")
+    bins = xp.learn_bins(train, ["a", "b", "c"], ["a"])
+    found = xp.local_surrogates(train.where("row_id in (1, 38)"), bins, lambda x: 0.7 * (x[:, 1] == 1) - 0.2 * x[:, 2], samples=3000)
+    got = {(r["row_id"], r["feature"]): r for r in found.collect()}
+    assert got[(1, "a")]["rule"].startswith("a <= ") and got[(38, "a")]["rule"].startswith("a > ") and got[(1, "b")]["rule"] == "b=1"
+    assert abs(got[(1, "b")]["weight"] - 0.7) < 0.02 and got[(1, "b")]["direction"] == "increase_risk"
+    assert abs(got[(1, "c")]["weight"] + 0.2) < 0.02 and abs(got[(38, "c")]["weight"] - 0.2) < 0.02
+    assert got[(1, "a")]["abs_weight"] < 0.02
