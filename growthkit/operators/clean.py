@@ -27,11 +27,6 @@ def project(
     return df.drop(*drop) if drop else df
 
 
-def filter_between(df: DataFrame, col: str, lo: float, hi: float) -> DataFrame:
-    """Keep ``lo <= col <= hi``; nulls are dropped."""
-    return df.filter(F.col(col).between(lo, hi))
-
-
 def null_outside_range(col: Column | str, lo: float, hi: float) -> Column:
     """The value when it lies in ``[lo, hi]``, else null (removes sentinels such as 999)."""
     c = F.col(col) if isinstance(col, str) else col

@@ -214,22 +214,17 @@ def overfit_gap(scored: DataFrame, model: str = "model_name", split: str = "spli
 def threshold_sweep(scored: DataFrame, thresholds: Sequence[str], label: str = "label", prob: str = "probability", by: Sequence[str] = ()) -> DataFrame:
     """Confusion counts and rates at each threshold, predicting 1 when p >= t.
 
-    Rows are first reduced to counts per distinct score, so the grid is
-    applied to that small table rather than to every row.
+    One pass counts both classes at all thresholds, so tasks send a single row per
+    group. Without ``by`` an empty table still gets one row per threshold.
     """
-    counts = score_counts(scored, by, label, prob)
-    if not by:  # an empty table still gets one row per threshold
-        none = scored.sparkSession.range(1).select(F.lit(None).cast("double").alias(prob), F.lit(0).cast("long").alias("pos"), F.lit(0).cast("long").alias("neg"))
-        counts = counts.unionByName(none)
-    grid = F.array(*[F.lit(float(t)) for t in thresholds])
-    at = counts.select(*by, prob, "pos", "neg", F.explode(grid).alias("threshold"))
-    hit = F.col(prob) >= F.col("threshold")
-    agg = at.groupBy(*by, "threshold").agg(
-        F.sum(F.when(hit, F.col("pos")).otherwise(0)).cast("bigint").alias("tp"),
-        F.sum(F.when(hit, F.col("neg")).otherwise(0)).cast("bigint").alias("fp"),
-        F.sum(F.when(~hit, F.col("pos")).otherwise(0)).cast("bigint").alias("fn"),
-        F.sum(F.when(~hit, F.col("neg")).otherwise(0)).cast("bigint").alias("tn"),
-    )
+    y, p = F.col(label), F.col(prob)
+    both = (("pos", y == 1), ("neg", y != 1))
+    hits = [F.count_if(of & (p >= float(t))).alias(f"{name}_{i}") for i, t in enumerate(thresholds) for name, of in both]
+    wide = scored.groupBy(*by).agg(*(F.count_if(of & p.isNotNull()).alias(name) for name, of in both), *hits)
+    agg = wide.select(*by, F.inline(F.array(*(
+        F.struct(F.lit(float(t)).alias("threshold"), F.col(f"pos_{i}").alias("tp"), F.col(f"neg_{i}").alias("fp"),
+                 (F.col("pos") - F.col(f"pos_{i}")).alias("fn"), (F.col("neg") - F.col(f"neg_{i}")).alias("tn"))
+        for i, t in enumerate(thresholds)))))
     tp, fp, fn = F.col("tp"), F.col("fp"), F.col("fn")
     return agg.select(
         *by, "threshold", "tp", "fp", "fn", "tn",

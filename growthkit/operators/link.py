@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -12,20 +12,6 @@ class JoinFanOut(RuntimeError):
     """A lookup join would change the number of rows."""
 
 
-def repeated_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Key values (with no null part) that occur on more than one row, with their row count."""
-    keys = list(keys)
-    not_null = F.lit(True)
-    for k in keys:
-        not_null = not_null & F.col(k).isNotNull()
-    return (
-        df.filter(not_null)
-        .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("rows"))
-        .filter(F.col("rows") > 1)
-    )
-
-
 def key_duplicates(df: DataFrame, keys: Sequence[str], link: str) -> DataFrame:
     """One row describing how repeated the lookup keys of a module are.
 
@@ -46,17 +32,14 @@ def key_duplicates(df: DataFrame, keys: Sequence[str], link: str) -> DataFrame:
     ).select(F.lit(link).alias("link"), "keys", "repeated_keys", "rows_in_repeats")
 
 
-def guard_row_count(left: DataFrame, right: DataFrame, keys: Sequence[str], strict: bool = True) -> DataFrame:
-    """Right-side keys that would multiply left rows in a join on ``keys``.
+def spread_nulls(key: Column, by: Column) -> Column:
+    """A text join key whose nulls are replaced by values that differ per ``by``.
 
-    Returns the offending keys (those repeated on the right and present on the
-    left). With ``strict`` it runs the check and raises :class:`JoinFanOut` if
-    any exist.
+    An outer join keeps rows without a key and deals all of them to one task. With
+    a key of their own they spread evenly. ``by`` identifies a row; the made keys begin
+    with ``-``, so keys on the other side must not.
     """
-    bad = repeated_keys(right, keys).join(left.select(*keys).distinct(), list(keys), "left_semi")
-    if strict and bad.limit(1).count() > 0:
-        raise JoinFanOut(f"join on {list(keys)} has repeated right-side keys")
-    return bad
+    return F.coalesce(key, F.concat(F.lit("-"), by.cast("string")))
 
 
 def check_same_count(expected: int, actual: int, what: str) -> None:

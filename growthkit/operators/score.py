@@ -183,11 +183,9 @@ def waterfall(df: DataFrame, ranked: str, base: str, n_features: int, key: str =
     ``ranked`` is the attribution array ordered by absolute value (ties by
     feature order). The first ``shown`` are kept; the rest fold into step 1;
     the kept ones follow from the smallest (step 2) to the largest (last
-    step). Each step starts where the previous ended. Steps are built per row,
-    exploded, and chained with a running sum over each key's few steps.
+    step). Each step starts where the previous ended. All steps are chained
+    within the row, before it is exploded.
     """
-    from pyspark.sql import Window
-
     shown = min(shown, n_features)
     rest = list(range(shown + 1, n_features + 1))
     folded = F.lit(0.0)
@@ -197,15 +195,16 @@ def waterfall(df: DataFrame, ranked: str, base: str, n_features: int, key: str =
     for k in range(shown, 0, -1):
         x = F.element_at(F.col(ranked), k)
         steps.append(F.struct(x["feature"].alias("label"), x["phi"].alias("phi")))
-    long = df.select(key, base, F.posexplode(F.array(*steps)).alias("_pos", "_s"))
-    w = Window.partitionBy(key).orderBy("_pos").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    end = F.col(base) + F.sum(F.col("_s.phi")).over(w)
+    totals = F.aggregate("_steps", F.array().cast("array<double>"), lambda a, s: F.array_append(a, F.coalesce(F.try_element_at(a, F.lit(-1)), F.lit(0.0)) + s["phi"]))
+    held = df.select(key, base, F.array(*steps).alias("_steps")).withColumn("_totals", totals)
+    long = held.select(key, base, F.posexplode(F.arrays_zip("_steps", "_totals")).alias("_pos", "_s"))
+    end = F.col(base) + F.col("_s._totals")
     return long.select(
         key,
         (F.col("_pos") + 1).cast("int").alias("step"),
-        F.col("_s.label").alias("label"),
-        F.col("_s.phi").alias("phi"),
-        (end - F.col("_s.phi")).alias("start_value"),
+        F.col("_s._steps.label").alias("label"),
+        F.col("_s._steps.phi").alias("phi"),
+        (end - F.col("_s._steps.phi")).alias("start_value"),
         end.alias("end_value"),
     )
 

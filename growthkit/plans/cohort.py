@@ -2,20 +2,22 @@
 
 The whole link is one lazy plan: every lookup side is first reduced to one
 row per key (the first row in file order), so each left join keeps the child
-row count by construction. Joins on person keys spread evenly; the join on the
+row count by construction. Joins on person keys spread evenly, since children
+without a mother get join keys of their own; the join on the
 household key meets the collective household's hot key, which adaptive
 execution splits (or broadcasts when the household side is measured small).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from growthkit import presets
 from growthkit.functions.codes import normalize_id, parse_code
 from growthkit.functions.encode import recode_binary
-from growthkit.operators.clean import filter_between, first_per_key
+from growthkit.operators.clean import first_per_key
+from growthkit.operators.link import spread_nulls
 from growthkit.sources.modules import Modules
 
 COHORT_COLUMNS: tuple[str, ...] = (
@@ -70,10 +72,14 @@ def household_amenity_flags(b2_kr: DataFrame, bk_krk: DataFrame) -> DataFrame:
     return out.select("hhid14", *AMENITY_FLAGS)
 
 
+def young_children(m: Modules) -> DataFrame:
+    """The child records aged 0-4; the files' own statistics spare reading the rest."""
+    return m.where("b5_cov", F.col("age").between(*presets.COHORT_AGE_RANGE))
+
+
 def build_cohort(m: Modules) -> DataFrame:
     """One row per child record aged 0-4, with mother, pregnancy, height and household attributes."""
-    lo, hi = presets.COHORT_AGE_RANGE
-    children = filter_between(m["b5_cov"], "age", lo, hi).select(
+    children = young_children(m).select(
         F.col("src_row").alias("child_src_row"),
         F.col("hhid14").alias("household_id"),
         F.col("pid14").alias("child_id"),
@@ -132,9 +138,9 @@ def build_cohort(m: Modules) -> DataFrame:
         "left",
     )
     c = c.join(women, (F.col("household_id") == F.col("_w_hh")) & (F.col("ar11") == F.col("mother_pid14")), "left")
-    c = c.withColumn("_mother_norm", normalize_id("mother_pidlink"))
-    c = c.join(schooling, F.col("_mother_norm") == F.col("_s_pid"), "left")
-    c = c.join(heights, F.col("_mother_norm") == F.col("_h_pid"), "left")
+    c = c.withColumn("_mother_key", spread_nulls(normalize_id("mother_pidlink"), F.col("child_src_row")))
+    c = c.join(schooling, F.col("_mother_key") == F.col("_s_pid"), "left")
+    c = c.join(heights, F.col("_mother_key") == F.col("_h_pid"), "left")
     c = c.join(
         pregnancy,
         (F.col("household_id") == F.col("_c_hh"))
@@ -158,9 +164,9 @@ def match_rate(cohort: DataFrame, col: str = "mother_pidlink") -> DataFrame:
     )
 
 
-def orphan_violations(cohort: DataFrame) -> DataFrame:
-    """Count of children with no mother who still carry maternal attributes, per attribute."""
+def orphan_violations() -> dict[str, Column]:
+    """Aggregates over a cohort: children with no mother who still carry maternal attributes, per attribute."""
     maternal = ["mother_age", "mother_education_level", "mother_employment_status", "mother_height_cm",
                 "anc_location", "delivery_insurance"]
     orphan = F.col("mother_pidlink").isNull()
-    return cohort.agg(*[F.count_if(orphan & F.col(c).isNotNull()).alias(c) for c in maternal])
+    return {c: F.count_if(orphan & F.col(c).isNotNull()) for c in maternal}

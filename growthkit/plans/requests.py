@@ -178,12 +178,16 @@ def explanation_coverage_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attributions cover every valid request and feature; local explanations and five top features exist."""
     from growthkit.operators.gates import gate_rows, join_one_row
 
-    attrs = linear_attributions(spark, data_dir)
-    valid_n = valid_requests(spark, data_dir).agg(F.count(F.lit(1)).alias("v"))
-    shape = attrs.agg(F.count_distinct("request_id").alias("r"), F.count_distinct("feature").alias("f"))
-    local = top_risk_factors(spark, data_dir).agg(F.count_distinct("request_id").alias("l"))
+    # A valid request has one row, so requests are counted within rows; the sets of names are few and bounded.
+    a = _attribution_array(spark, data_dir)
+    shape = a.agg(
+        F.count(F.lit(1)).alias("v"),
+        F.count_if(F.size("attrs") > 0).alias("r"),
+        F.size(F.array_distinct(F.flatten(F.collect_set("attrs.feature")))).alias("f"),
+        F.count_if(F.size(sc.top_factors(F.col("ranked"))) > 0).alias("l"),
+    )
     top5 = global_feature_importance(spark, data_dir).agg(F.count_if("is_top5").alias("t"))
-    one = join_one_row(valid_n, shape, local, top5)
+    one = join_one_row(shape, top5)
     shape_v = F.concat(F.col("r").cast("string"), F.lit(" x "), F.col("f").cast("string"))
     shape_e = F.concat(F.col("v").cast("string"), F.lit(f" x {len(presets.FEATURES)}"))
     return gate_rows(

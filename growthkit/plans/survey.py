@@ -16,7 +16,7 @@ from growthkit.operators.link import check_same_count, key_duplicates
 from growthkit.plans import cohort as cohort_plan
 from growthkit.plans import features as feature_plan
 from growthkit.plans import target as target_plan
-from growthkit.session import reuse_stage, stage_dir, write_and_reload
+from growthkit.session import reuse_stage, stage_dir, write_and_measure, write_and_reload
 from growthkit.sources.modules import SURVEY_MODULES, Modules, quarantine_reason, read_module, table_path
 from growthkit.functions.codes import normalize_id, parse_code
 
@@ -92,12 +92,9 @@ def build_child_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     rate next to it.
     """
     m = Modules(spark, data_dir)
-    lo, hi = presets.COHORT_AGE_RANGE
-    expected = m["b5_cov"].filter(F.col("age").between(lo, hi)).count()
     out = stage_dir(spark, "cohort", data_dir)
-    cohort = write_and_reload(cohort_plan.build_cohort(m), out)
-    check_same_count(expected, cohort.count(), "child cohort")
-    orphans = cohort_plan.orphan_violations(cohort).first().asDict()
+    cohort, orphans = write_and_measure(cohort_plan.build_cohort(m), out, rows=F.count(F.lit(1)), **cohort_plan.orphan_violations())
+    check_same_count(cohort_plan.young_children(m).count(), orphans.pop("rows"), "child cohort")
     if any(orphans.values()):
         raise OrphanAttributes(f"maternal attributes without a mother: {orphans}")
     cohort_plan.match_rate(cohort).write.parquet(out + "-match_rate")
@@ -148,15 +145,14 @@ def construct_haz_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add age in months, height, z-score and label to every cohort child; checked and written."""
     m = Modules(spark, data_dir)
     cohort = build_child_cohort(spark, data_dir)
-    labelled = write_and_reload(target_plan.add_target(cohort, m), stage_dir(spark, "labelled", data_dir))
-    check_same_count(cohort.count(), labelled.count(), "labelled cohort")
+    labelled, seen = write_and_measure(target_plan.add_target(cohort, m), stage_dir(spark, "labelled", data_dir), rows=F.count(F.lit(1)))
+    check_same_count(cohort.count(), seen["rows"], "labelled cohort")
     return labelled.select(*target_plan.TARGET_OUTPUT)
 
 
 def clean_haz_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop children with a missing or implausible z-score; written with its attrition and prevalence reports."""
-    m = Modules(spark, data_dir)
-    labelled = target_plan.add_target(cohort_plan.build_cohort(m), m)
+    labelled = labelled_frame(spark, data_dir)
     out = stage_dir(spark, "cleaned", data_dir)
     cleaned = write_and_reload(target_plan.clean_target(labelled), out)
     target_plan.attrition_funnel(labelled).write.parquet(out + "-attrition")

@@ -14,7 +14,7 @@ import uuid
 from functools import lru_cache
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 # Settings the jobs are written for: adaptive execution re-plans joins from
 # runtime sizes (broadcasting only sides measured to be small) and splits
@@ -78,6 +78,18 @@ def write_and_reload(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def write_and_measure(df: DataFrame, path: str, **measures: Column) -> tuple[DataFrame, dict]:
+    """:func:`write_and_reload`, with aggregates of ``df`` that are taken while it is written.
+
+    They belong to the tasks that write, whose results count once even when an
+    executor is lost, so no further job has to read the rows again.
+    """
+    seen = Observation()
+    first, *others = (measure.alias(name) for name, measure in measures.items())
+    reloaded = write_and_reload(df.observe(seen, first, *others), path)
+    return reloaded, seen.get
+
+
 def _hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -119,13 +119,19 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, clean_nan: bool = True) -> DataFrame:
-    """Read one declared table, rejecting schema drift and turning NaN into null."""
+def read_table(spark: SparkSession, data_dir: str, name: str, clean_nan: bool = True, where: Column | None = None) -> DataFrame:
+    """Read one declared table, rejecting schema drift and turning NaN into null.
+
+    ``where`` is a condition on the stored columns, in which a NaN is greater than any
+    number. It is applied first, so that it reaches the files.
+    """
     declared = ALL_TABLES[name]
     path = table_path(data_dir, name)
     found = spark.read.parquet(path).schema
     check_schema(found, declared, name)
     df = spark.read.parquet(path).select(*declared.fieldNames())
+    if where is not None:
+        df = df.where(where)
     if clean_nan:
         doubles = [f.name for f in declared.fields if isinstance(f.dataType, T.DoubleType)]
         if doubles:
@@ -133,9 +139,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str, clean_nan: bool =
     return df
 
 
-def read_module(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_module(spark: SparkSession, data_dir: str, name: str, where: Column | None = None) -> DataFrame:
     """Read a survey module and add ``pidlink_norm`` where it has ``pidlink``."""
-    df = read_table(spark, data_dir, name)
+    df = read_table(spark, data_dir, name, where=where)
     if "pidlink" in df.columns:
         df = df.withColumn("pidlink_norm", normalize_id("pidlink"))
     return df
@@ -161,8 +167,12 @@ class Modules:
                 self._cache[name] = read_table(self.spark, self.data_dir, name)
         return self._cache[name]
 
+    def where(self, name: str, condition: Column) -> DataFrame:
+        """The rows of a survey module whose stored columns meet a condition."""
+        return read_module(self.spark, self.data_dir, name, condition)
+
 
-def quarantine_reason(df: DataFrame) -> F.Column:
+def quarantine_reason(df: DataFrame) -> Column:
     """Why a module row cannot be landed, or null when it can."""
     reasons = []
     if "hhid14" in df.columns:
