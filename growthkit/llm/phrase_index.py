@@ -110,8 +110,15 @@ def _expand(starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + starts[owner], owner
 
 
-def occurrences(terms: np.ndarray, ends: np.ndarray, positions: np.ndarray, phrases: Phrases, slop: int) -> tuple[np.ndarray, np.ndarray]:
-    """Phrase numbers and start positions of all matches in one segment's postings."""
+def _nearest(keys: np.ndarray, least: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Indexes of the keys closest to the wanted ones, the lower one of two; none below ``least`` if there is a choice."""
+    above = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    below = np.maximum(above - 1, 0)
+    return np.where((keys[below] >= least) & (np.abs(wanted - keys[below]) <= np.abs(keys[above] - wanted)), below, above)
+
+
+def occurrences(terms: np.ndarray, ends: np.ndarray, positions: np.ndarray, phrases: Phrases, slop: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Phrase numbers, first positions and ends of all matches in one segment's postings."""
     begins = np.concatenate([[0], ends[:-1]])
     at = np.searchsorted(terms, phrases.vocabulary)
     found = at < len(terms)
@@ -122,50 +129,58 @@ def occurrences(terms: np.ndarray, ends: np.ndarray, positions: np.ndarray, phra
     counts = np.where(used, sizes[phrases.words], np.iinfo(np.int64).max)
     live = np.flatnonzero(counts.min(axis=1) > 0)
     if not len(live):
-        return live, live
+        return live, live, live
     keys = (np.repeat(np.arange(len(terms)), ends - begins) << 32) | positions
     order = np.argsort(counts[live], axis=1, kind="stable")
     rarest = np.take_along_axis(counts[live], order[:, :1], axis=1)[:, 0]
-    out, total, low = [], np.cumsum(rarest), 0
+    shifts = np.arange(-slop, slop + 1)
+    out, total, low = [], np.cumsum(rarest * len(shifts)), 0
     while low < len(live):
         done = total[low - 1] if low else 0
         high = max(low + 1, int(np.searchsorted(total, done + CANDIDATES, side="right")))
         chosen, offsets = live[low:high], order[low:high]
         first = at[phrases.words[chosen, offsets[:, 0]]]
         places, owner = _expand(begins[first], rarest[low:high])
-        start = positions[places] - offsets[owner, 0]
-        for turn in range(1, phrases.words.shape[1]):
+        start = (positions[places] - offsets[owner, 0])[:, None] + shifts
+        opened = closed = np.repeat(positions[places], len(shifts))
+        start, owner = start.reshape(-1), np.repeat(owner, len(shifts))
+        if slop:  # the rarest word's closest place may be another one than the start was taken from
+            opened, closed = np.full(len(start), np.iinfo(np.int64).max), np.full(len(start), -1)
+        for turn in range(0 if slop else 1, phrases.words.shape[1]):
             offset = offsets[owner, turn]
             word = phrases.words[chosen[owner], offset]
             wanted = (at[word] << 32) + start + offset
-            near = np.searchsorted(keys, wanted - slop)
-            keep = (word < 0) | ((near < len(keys)) & (keys[np.minimum(near, len(keys) - 1)] <= wanted + slop))
+            near = _nearest(keys, at[word] << 32, wanted) if slop else np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+            keep = (word < 0) | (np.abs(keys[near] - wanted) <= slop)
+            place = np.where(word < 0, opened, keys[near] & 0xFFFFFFFF)[keep]
             start, owner = start[keep], owner[keep]
-        out.append((chosen[owner], start))
+            opened, closed = np.minimum(opened[keep], place), np.maximum(closed[keep], place)
+        out.append((chosen[owner], opened, closed + 1))
         low = high
-    return np.concatenate([o[0] for o in out]), np.concatenate([o[1] for o in out])
+    which, opened, closed = (np.concatenate(part) for part in zip(*out))
+    return which, opened, closed
 
 
 def _search(batches: Iterator[pa.RecordBatch], phrases, slop: int) -> Iterator[pa.RecordBatch]:
     phrases = phrases.value
-    lengths = (phrases.words >= 0).sum(axis=1)
+    count = len(phrases.words)
     item_begins = np.concatenate([[0], phrases.item_ends[:-1]])
     for batch in batches:
         for i in range(batch.num_rows):
             terms, ends, positions = (np.frombuffer(batch.column(c)[i].as_py(), t) for c, t in (("terms", "<u8"), ("ends", "<u4"), ("positions", "<u4")))
-            which, start = occurrences(terms, ends.astype(np.int64), positions.astype(np.int64), phrases, slop)
+            which, start, end = occurrences(terms, ends.astype(np.int64), positions.astype(np.int64), phrases, slop)
             if not len(which):
                 continue
             starts, sizes = (batch.column(c)[i].values.to_numpy().astype(np.int64) for c in ("starts", "sizes"))
-            change = np.zeros(starts[-1] + sizes[-1] + GAP + len(phrases.words[0]) + 1, np.int64)
+            change = np.zeros(starts[-1] + sizes[-1] + 1, np.int64)
             np.add.at(change, start, 1)
-            np.add.at(change, start + lengths[which], -1)
+            np.add.at(change, end, -1)
             edges = np.flatnonzero(np.diff(np.concatenate([[0], np.cumsum(change) > 0]).astype(np.int8)))
             opened, closed = edges[::2], edges[1::2]
             run_doc = np.searchsorted(starts, opened, side="right") - 1
-            seen = np.unique((np.searchsorted(starts, start, side="right") - 1) * len(lengths) + which)
-            places, owner = _expand(item_begins[seen % len(lengths)], (phrases.item_ends - item_begins)[seen % len(lengths)])
-            named = np.unique((seen // len(lengths))[owner] * len(phrases.names) + phrases.items[places])
+            seen = np.unique((np.searchsorted(starts, start, side="right") - 1) * count + which)
+            places, owner = _expand(item_begins[seen % count], (phrases.item_ends - item_begins)[seen % count])
+            named = np.unique((seen // count)[owner] * len(phrases.names) + phrases.items[places])
             docs = np.unique(run_doc)
             spans = [[{"start": int(a - starts[d]), "end": int(min(b - starts[d], sizes[d]))} for a, b in zip(opened[run_doc == d], closed[run_doc == d])] for d in docs]
             items = [[phrases.names[x % len(phrases.names)] for x in named[np.searchsorted(named, d * len(phrases.names)):np.searchsorted(named, (d + 1) * len(phrases.names))]] for d in docs]
@@ -203,7 +218,9 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int =
     may name a column of ``docs`` with a stored number per document, else the documents
     are numbered as they are indexed. Other columns are ignored. A passage is any run of
     ``window`` words of an item, or a whole item of fewer words. With ``slop`` above 0
-    each word may stand up to that many places from where the exact phrase has it.
+    each word may stand up to that many places from where the exact phrase has it. Of a
+    word's places the one closest to the expected one counts, and a match reaches from
+    its first word to its last.
 
     Returns ``row`` (the document's number), ``doc_id``, ``n_words``, ``n_hit``
     (words inside any match), ``spans`` (matched runs as word positions, end

@@ -192,7 +192,8 @@ def remove_repeated_passages(docs: DataFrame, length: int = 200) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = int(total // BUCKET_BYTES) + 1
-    sliced = texts.mapInArrow(_slices, "slice long, doc_ids array<long>, ends array<long>, data binary")
+    # All branches below read this one exchange, so a slice's number means the same texts in each.
+    sliced = texts.mapInArrow(_slices, "slice long, doc_ids array<long>, ends array<long>, data binary").repartition("slice")
 
     def repeated(source: DataFrame, names, size: int, column: str) -> DataFrame:
         dealt = source.mapInArrow(partial(names, length=length, buckets=buckets), "bucket long, slice long, count long, names binary, more binary")

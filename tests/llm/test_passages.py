@@ -1,4 +1,5 @@
 import collections
+import random
 import re
 
 import pytest
@@ -41,7 +42,27 @@ def test_benchmark_search_allows_empty_tables_and_slack(spark, corpus):
     item = spark.createDataFrame([("a", "red green blue")], "item_id string, text string")
     texts = corpus([(1, "red or green blue")])
     assert find_benchmark_passages(texts, item).first().n_hit == 0
-    assert find_benchmark_passages(texts, item, slop=1).first().n_hit == 3
+    assert find_benchmark_passages(texts, item, slop=1).first().n_hit == 4
+
+
+def test_loose_matches_equal_a_plain_search(spark, corpus):
+    chance = random.Random(3)
+    phrase, slop = "red green blue red".split(), 1
+    texts = [(1, "green red blue red"), (2, "one red green"), (3, "blue red")]
+    texts += [(i, " ".join(chance.choices("red green blue one two".split(), k=chance.randint(0, 14)))) for i in range(4, 300)]
+    want = {}
+    for doc_id, text in texts:
+        words, hit = text.split(), set()
+        for start in range(-slop, len(words) + slop):
+            near = [[(abs(at - start - i), at) for at, w in enumerate(words) if w == word and abs(at - start - i) <= slop] for i, word in enumerate(phrase)]
+            if all(near):
+                places = [min(found)[1] for found in near]
+                hit.update(range(min(places), max(places) + 1))
+        want[doc_id] = (len(hit), ["a"] if hit else [])
+    item = spark.createDataFrame([("a", " ".join(phrase))], "item_id string, text string")
+    found = find_benchmark_passages(corpus(texts), item, slop=slop).collect()
+    assert {r.doc_id: (r.n_hit, r["items"]) for r in found} == want
+    assert want[1][0] == 4 and not want[2][0] and not want[3][0]
 
 
 def test_repeated_passages_equal_a_count_of_all_substrings(corpus, prose):
@@ -60,6 +81,9 @@ def test_repeated_passages_equal_a_count_of_all_substrings(corpus, prose):
     assert sorted((r.doc_id, r.n_bytes, bytes(r.kept)) for r in found) == sorted(want)
     assert all(r.n_bytes - len(r.kept) == sum(s.end - s.start for s in r.removed) for r in found)
     assert remove_repeated_passages(corpus([])).count() == 0
+    removed = remove_repeated_passages(corpus(rows))
+    removed.collect()
+    assert "ReusedExchange" in removed._jdf.queryExecution().executedPlan().toString()
     with pytest.raises(ValueError):
         remove_repeated_passages(corpus([]), length=100)
 
