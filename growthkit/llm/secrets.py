@@ -85,7 +85,7 @@ def find_secrets(docs: DataFrame, scope: int = SCOPE) -> DataFrame:
     Findings of different kinds may overlap. Null and empty texts have none. All other
     columns are kept as they are, but for an earlier ``secrets``, which is replaced.
     """
-    own = [c for c in docs.columns if c != "secrets"]
+    own = [F.col(f"`{c}`") for c in docs.columns if c != "secrets"]
     held = docs.select(F.struct(*own).alias("_own"), F.translate(F.coalesce("text", F.lit("")), MARK + CUT, "\x02\x02").alias("_text"))
     for name, pattern in (("assign", ASSIGN), ("access", ACCESS), ("hex", HEX)):
         held = _with_spans(held, "_text", name, pattern, name)
@@ -97,7 +97,9 @@ def find_secrets(docs: DataFrame, scope: int = SCOPE) -> DataFrame:
     held = held.withColumn("endpoint", _touching("endpoint", "_scopes"))
     held = held.withColumn("_scopes", F.when(F.size("endpoint") > 0, _scopes(F.array_sort(F.concat("secret", "assign")), scope)))
     held = held.withColumn("endpoint", F.when(F.size("endpoint") > 0, _touching("endpoint", "_scopes")).otherwise(_none()))
-    return held.select("_own.*", F.array_sort(F.concat(*KINDS)).alias("secrets"))
+    # Conditions on the findings stop at a generator. Otherwise the optimizer moves them down through all
+    # steps and copies each step's expressions into them many times over.
+    return held.select("_own", F.explode(F.array(F.array_sort(F.concat(*KINDS)))).alias("secrets")).select("_own.*", "secrets")
 
 
 def span_list(secrets: Column) -> Column:
