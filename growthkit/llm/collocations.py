@@ -25,7 +25,7 @@ BREAKS = b".,;:!?\n\x0b\x0c\r"
 WORD = byte_table(b" \t" + BREAKS, rest=True)
 BREAK = byte_table(BREAKS)
 UNKNOWN = "und"
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 4 << 20
 RANGE_WORDS = 2_000_000
 """About how many words of the corpus one prefix range stands for."""
 STEP_BITS = 9
@@ -45,7 +45,8 @@ def _symbols(part: pa.RecordBatch) -> tuple[list[str], np.ndarray, np.ndarray, n
     codes = np.repeat(named.indices.to_numpy(zero_copy_only=False), np.diff(firsts))
     named_bytes, cuts = text_bytes(pa.array(languages, pa.string()))
     salts = span_hashes(named_bytes, cuts[:-1], cuts[1:])
-    return languages, data, starts, ends, codes, mix(span_hashes(data, starts, ends, fold=True) ^ salts[codes]) | np.uint64(1)
+    # Salts are mixed once more, or the word "de" in "fr" would have the symbol of "fr" in "de".
+    return languages, data, starts, ends, codes, mix(span_hashes(data, starts, ends, fold=True) ^ mix(salts)[codes]) | np.uint64(1)
 
 
 def _spelled(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:

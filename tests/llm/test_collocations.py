@@ -44,6 +44,11 @@ def test_collocations_equal_plain_counts(spark, prose):
     assert find_collocations(texts(spark, [])).count() == 0
 
 
+def test_words_spelled_like_languages_stay_apart(spark):
+    rows = [("fr", "de de la en fr"), ("de", "fr de fr de"), ("en", "en en de fr"), (None, "und und en")] * 12
+    assert {tuple(r) for r in find_collocations(texts(spark, rows)).collect()} == by_counting(rows, 10, 50, 2000)
+
+
 def test_automata_give_back_what_was_counted():
     chance = np.random.default_rng(4)
     first, second, third = (chance.integers(1, 9, 5000).astype(np.uint64) for _ in range(3))
