@@ -27,6 +27,7 @@ def test_every_family_scores_raw_rows_after_loading(spark, tmp_path):
     small = {"random_forest": {"trees": 3}, "boosted_trees": {"rounds": 2}}
     for name, train in FAMILIES.items():
         fitted = train(filled, ["a", "b"], "y", "w", **small.get(name, {}))
+        assert not getattr(fitted.model, "hasSummary", False)  # it would go to every task with the plan of the training rows
         made = TrainedModel.build(Manifest(name, "v1", ("a", "b"), (None, 0.25), (0.1, -0.3), (2.0, 1e-5), 0.4), fitted.model)
         made.save(spark, str(tmp_path / name))
         loaded = TrainedModel.load(spark, str(tmp_path / name))
