@@ -62,14 +62,21 @@ def score_batch(batch: DataFrame, bundle: ScoringBundle) -> tuple[DataFrame, Dat
 
 @contextmanager
 def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Queries started inside keep their state in RocksDB, so it may outgrow the executors' memory."""
-    key = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(key)
-    spark.conf.set(key, STATE_STORE)
+    """Queries started inside keep their state in RocksDB, so it may outgrow the executors' memory.
+
+    Each part of the state is committed with every batch, however few requests it got, so
+    there are no more parts than cores. A restarted query keeps the number it began with.
+    """
+    parts = min(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    wanted = {"spark.sql.streaming.stateStore.providerClass": STATE_STORE, "spark.sql.shuffle.partitions": str(parts)}
+    before = {key: spark.conf.get(key) for key in wanted}
+    for key, value in wanted.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
 def start_scoring_stream(

@@ -14,7 +14,7 @@ from growthkit.operators import score as sc
 from growthkit.plans import requests
 from growthkit.sources.bundle import ScoringBundle
 from growthkit.sources.modules import read_table
-from growthkit.streaming.scoring import read_output, read_quarantine, start_scoring_stream
+from growthkit.streaming.scoring import read_output, read_quarantine, start_scoring_stream, state_on_disk
 
 
 def _payload(i: int) -> str:
@@ -55,3 +55,15 @@ def test_stream_matches_batch_with_retries_and_restart(spark, sf001):
         assert r["received_at"] == w["received_at"]
     quarantined = [r["request_id"] for r in read_quarantine(spark, bad).collect()]
     assert quarantined == [1020]
+
+
+def test_state_has_no_more_parts_than_cores(spark):
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "200")
+    try:
+        with state_on_disk(spark):
+            assert int(spark.conf.get(key)) == spark.sparkContext.defaultParallelism
+        assert spark.conf.get(key) == "200"
+    finally:
+        spark.conf.set(key, before)
