@@ -57,9 +57,11 @@ def enforce_contract(requests: DataFrame, features: Sequence[str] = presets.FEAT
     (a sign or an exponent) is good only when the payload did not quote it.
     The parser stops after the first value, so the text must also parse inside a
     list and inside an object, which only a single whole value does.
-    Each step is its own projection and every derived value is computed once
-    per row. The expressions are written as SQL text so that building the
-    plan costs one call per column.
+    Each step is its own projection over an array with one place per feature;
+    written out feature by feature, the steps would compile to methods too long
+    for the JVM to optimise. Functions over arrays use only their own arguments,
+    since a column from outside would be derived again for each place. The
+    expressions are SQL text so that building the plan costs one call per column.
     """
     keep = [f"`{c}`" for c in requests.columns]
     p = f"`{payload}`"
@@ -69,31 +71,25 @@ def enforce_contract(requests: DataFrame, features: Sequence[str] = presets.FEAT
         f"from_json({p}, 'map<string,string>') AS _m",
         f"coalesce({p} RLIKE {opening} AND try_parse_json('[' || {p} || ']') IS NOT NULL AND try_parse_json('{{\"_\":' || {p} || '}}') IS NOT NULL, false) AS _is_obj",
     )
-    df = df.selectExpr(*keep, "_is_obj", *[f"element_at(_m, '{f}') AS `_t_{f}`" for f in features])
-    kinds = []
-    for f in features:
-        quoted = f"schema_of_variant(try_variant_get(try_parse_json({p}), '$.{f}', 'variant')) = 'STRING'"
-        kinds.append(
-            f"CASE WHEN `_t_{f}` IS NULL THEN 0 WHEN `_t_{f}` RLIKE {plain} THEN 1 "
-            f"WHEN `_t_{f}` RLIKE {token} AND NOT {quoted} THEN 1 ELSE 2 END AS `_c_{f}`"
-        )
-    df = df.selectExpr(*keep, "_is_obj", *[f"`_t_{f}`" for f in features], *kinds)
+    texts = ", ".join(f"element_at(_m, '{f}')" for f in features)
+    df = df.selectExpr(*keep, "_is_obj", f"array({texts}) AS _texts")
+    quoted = ", ".join(f"schema_of_variant(try_variant_get(try_parse_json({p}), '$.{f}', 'variant')) = 'STRING'" for f in features)
     df = df.selectExpr(
-        *keep, "_is_obj", *[f"`_c_{f}`" for f in features],
-        *[f"CASE WHEN `_c_{f}` = 1 THEN try_cast(`_t_{f}` AS double) END AS `_x_{f}`" for f in features],
+        *keep, "_is_obj", "_texts",
+        f"CASE WHEN exists(_texts, t -> NOT t RLIKE {plain} AND t RLIKE {token}) THEN array({quoted}) ELSE array() END AS _quoted",
     )
-    goods = []
-    for f in features:
-        whole = "" if f in presets.FRACTIONAL_FEATURES else f" AND `_x_{f}` = rint(`_x_{f}`)"
-        goods.append(f"coalesce(`_x_{f}` IS NOT NULL AND NOT isnan(`_x_{f}`){whole}, false) AS `_g_{f}`")
-    df = df.selectExpr(*keep, "_is_obj", *[f"`_c_{f}`" for f in features], *[f"`_x_{f}`" for f in features], *goods)
+    number = f"(t, quoted) -> CASE WHEN t RLIKE {plain} OR (t RLIKE {token} AND NOT quoted) THEN try_cast(t AS double) END"
+    fractional = ", ".join(str(f in presets.FRACTIONAL_FEATURES) for f in features)
+    good = "(x, fractional) -> CASE WHEN NOT isnan(x) AND (fractional OR x = rint(x)) THEN x END"
+    # Filters on the result would derive all steps again for every feature, but they stop at an inlined struct.
+    df = df.selectExpr(*keep, f"inline(array(struct(_is_obj, _texts, zip_with(zip_with(_texts, _quoted, {number}), array({fractional}), {good}) AS _good)))")
     errors = ", ".join(
-        f"CASE WHEN `_c_{f}` = 0 THEN '{f}: missing' WHEN NOT `_g_{f}` THEN '{f}: invalid' END" for f in features
+        f"CASE WHEN _texts[{i}] IS NULL THEN '{f}: missing' WHEN _good[{i}] IS NULL THEN '{f}: invalid' END" for i, f in enumerate(features)
     )
     return df.selectExpr(
         *keep,
         f"CASE WHEN _is_obj THEN filter(array({errors}), e -> e IS NOT NULL) ELSE array('{MALFORMED}') END AS errors",
-        *[f"CASE WHEN _is_obj AND `_g_{f}` THEN `_x_{f}` END AS `{f}`" for f in features],
+        *[f"CASE WHEN _is_obj THEN _good[{i}] END AS `{f}`" for i, f in enumerate(features)],
     ).selectExpr("*", "size(errors) = 0 AS valid")
 
 

@@ -76,3 +76,9 @@ def test_contract_edge_cases(spark):
     assert out[12]["errors"] == ["has_tv: invalid"]
     assert out[10]["child_gender"] == -1.0 and out[11]["mother_height_cm"] == 150.5
     assert out[7]["child_gender"] is None
+
+
+def test_filter_on_valid_requests_parses_payloads_once(spark):
+    requests = spark.range(3).selectExpr("id AS request_id", "string(id) AS payload")
+    plan = sc.enforce_contract(requests).filter("valid")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 1
