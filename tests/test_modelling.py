@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from comparing import assert_same_rows, duck
 from growthkit import presets
 from growthkit.operators import prep
+from growthkit.operators import train as tr
 from growthkit.plans import modelling, modelling_sql, profiling
 
 
@@ -94,3 +95,10 @@ def test_cohort_scores_match_sql(spark, sf001):
 def test_split_gate_passes(spark, sf001):
     got = {r["check"]: r["status"] for r in modelling.split_integrity_check(spark, sf001).collect()}
     assert got == {"no_row_overlap": "PASS", "same_columns": "PASS"}
+
+
+def test_fits_read_rows_without_the_plan_behind_them(spark):
+    rows = spark.range(0, 25_000, 1, 4).selectExpr("id", "double(id) AS x", "id % 2 AS y", "1.0D AS w").join(spark.range(24_000), "id")
+    ready = tr.training_input(rows, ["x"], "y", "w")
+    assert "Join" not in ready._jdf.queryExecution().optimizedPlan().toString()
+    assert (ready.count(), ready.rdd.getNumPartitions()) == (24_000, 2)
