@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from threading import Barrier
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -102,3 +103,12 @@ def test_fits_read_rows_without_the_plan_behind_them(spark):
     ready = tr.training_input(rows, ["x"], "y", "w")
     assert "Join" not in ready._jdf.queryExecution().optimizedPlan().toString()
     assert (ready.count(), ready.rdd.getNumPartitions()) == (24_000, 2)
+
+
+def test_report_and_final_models_are_fitted_at_the_same_time(monkeypatch, spark):
+    both = Barrier(2, timeout=20)
+    answer = spark.createDataFrame([("random_forest", "folder")], "model_name string, saved_at string")
+    monkeypatch.setattr(modelling, "train_rows", lambda *_: None)
+    monkeypatch.setattr(modelling, "cross_validate_models", lambda *_: both.wait())
+    monkeypatch.setattr(modelling, "_selected", lambda *_: (both.wait(), answer)[1])
+    assert [tuple(r) for r in modelling.train_and_select_model(spark, "tables").collect()] == [("random_forest",)]
