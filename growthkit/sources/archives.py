@@ -41,14 +41,13 @@ def read_archive(spark: SparkSession, glob: str, member_pattern: str, require: b
 
     def unzip(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            out = []
             for archive, blob in zip(pdf["archive"], pdf["content"]):
                 with zipfile.ZipFile(io.BytesIO(blob)) as zf:
                     names = [n for n in zf.namelist() if not n.endswith("/") and _matches(n, member_pattern)]
                     if require and not names:
                         raise FileNotFoundError(f"{archive}: no member matches {member_pattern!r}")
-                    out.extend((archive, n, zf.read(n)) for n in names)
-            yield pd.DataFrame(out, columns=["archive", "member", "content"])
+                    for n in names:  # one at a time, since a batch may hold many archives
+                        yield pd.DataFrame({"archive": [archive], "member": [n], "content": [zf.read(n)]})
 
     return files.mapInPandas(unzip, MEMBER_SCHEMA)
 
