@@ -26,10 +26,10 @@ WORD = byte_table(b" \t" + BREAKS, rest=True)
 BREAK = byte_table(BREAKS)
 UNKNOWN = "und"
 SHARD_BYTES = 4 << 20
-RANGE_WORDS = 2_000_000
-"""About how many words of the corpus one prefix range stands for."""
-STEP_BITS = 9
-"""Automata are cut into at most 512 times as many ranges at once; larger corpora take several steps."""
+RANGE_WORDS = 500_000
+"""About how many words of the corpus one prefix range stands for. Uniting a range takes about 150 bytes a word."""
+STEP_BITS = 10
+"""Automata are cut into at most 1024 times as many ranges at once; larger corpora take several steps."""
 SALTS = 64
 
 _LOWER = np.arange(256, dtype=np.uint8)

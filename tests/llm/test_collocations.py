@@ -1,9 +1,10 @@
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
 
-from growthkit.llm.collocations import find_collocations
+from growthkit.llm.collocations import RANGE_WORDS, find_collocations
 from growthkit.llm.phrase_automata import PhraseAutomaton
 
 
@@ -59,3 +60,18 @@ def test_automata_give_back_what_was_counted():
     found = zip(*(c.tolist() for c in PhraseAutomaton.union(pieces).phrases(1)))
     assert {(a, b, c): n for a, b, c, n in found} == want
     assert max(len(h.cuts) for h in halves) <= len(halves[0].first) + 1
+
+
+def test_uniting_a_range_takes_little_memory():
+    rng = np.random.default_rng(3)
+    first, second, third = rng.integers(1, 1 << 62, (3, RANGE_WORDS), dtype=np.uint64)
+    none = np.zeros(RANGE_WORDS, np.uint64)
+    pieces = [PhraseAutomaton.build(*(np.concatenate([x[k::4], y[k::4]]) for x, y in ((first, first), (second, second), (none, third)))) for k in range(4)]
+    tracemalloc.start()
+    try:
+        united = PhraseAutomaton.union(pieces)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(united.first) == RANGE_WORDS
+    assert peak < 256 << 20
