@@ -3,6 +3,7 @@ import re
 import numpy as np
 
 from growthkit.llm.near_duplicates import near_duplicates, super_minhash
+from growthkit.session import BATCH_BYTES, write_and_reload
 
 
 def shingles(text, width=4):
@@ -58,3 +59,17 @@ def test_edited_copies_are_linked_as_by_all_pairs(corpus, prose):
         rows.append((i, " ".join(words)))
     found = near_duplicates(corpus(rows), width=4).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == grouped(rows)
+
+
+def test_long_texts_reach_python_in_small_batches(spark, monkeypatch):
+    sizes = {}
+
+    def write(df, path):
+        sizes[path.rsplit("/", 1)[1]] = spark.conf.get(BATCH_BYTES, None)
+        return write_and_reload(df, path)
+
+    monkeypatch.setattr("growthkit.llm.near_duplicates.write_and_reload", write)
+    docs = spark.createDataFrame([(1, "one two three four five six"), (2, "one two three four five six")], "doc_id long, text string")
+    assert near_duplicates(docs).where("first").count() == 1
+    assert sizes["signatures"] == sizes["shingles"] == "4m"
+    assert spark.conf.get(BATCH_BYTES, None) is None
