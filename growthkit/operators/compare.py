@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -9,18 +10,21 @@ from pyspark.sql import functions as F
 
 from growthkit.operators.ordered import running_totals
 from growthkit.operators.profile import long_values
+from growthkit.session import stage_dir, write_and_reload
 
 
 def distribution_distance(a: DataFrame, b: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Per column: values and means on both sides, and the largest gap between the two cumulative shares.
 
-    Values are counted first, so the running totals pass over distinct values, not rows.
+    Values are counted first and the counts stored, so all rows are read once and the
+    rest passes over distinct values.
     """
     both = long_values(a, cols).withColumn("in_a", F.lit(1)).unionByName(long_values(b, cols).withColumn("in_a", F.lit(0))).where("value is not null")
-    counts = both.groupBy("feature", "value").agg(F.sum("in_a").alias("a"), F.sum(1 - F.col("in_a")).alias("b"))
-    sides = both.groupBy("feature").agg(
-        F.sum("in_a").alias("n_a"), F.sum(1 - F.col("in_a")).alias("n_b"),
-        F.avg(F.when(F.col("in_a") == 1, F.col("value"))).alias("mean_a"), F.avg(F.when(F.col("in_a") == 0, F.col("value"))).alias("mean_b"))
+    counted = both.groupBy("feature", "value").agg(F.sum("in_a").alias("a"), F.sum(1 - F.col("in_a")).alias("b"))
+    counts = write_and_reload(counted, stage_dir(a.sparkSession, "value_counts", uuid.uuid4().hex))
+    sides = counts.groupBy("feature").agg(
+        F.sum("a").alias("n_a"), F.sum("b").alias("n_b"),
+        *(F.try_divide(F.sum(F.when(F.col(s) > 0, F.col("value") * F.col(s))), F.sum(s)).alias(f"mean_{s}") for s in "ab"))
     # One row per column.
     shares = running_totals(counts, ["feature"], ["value"], ["a", "b"]).join(F.broadcast(sides.select("feature", "n_a", "n_b")), "feature")
     gaps = shares.groupBy("feature").agg(F.max(F.abs(F.try_divide("cum_a", "n_a") - F.try_divide("cum_b", "n_b"))).alias("distance"))

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from comparing import assert_same_rows, duck
+from growthkit.operators.compare import distribution_distance
 from growthkit.operators.odds import odds_ratios
 from growthkit.plans import evaluation, monitoring, monitoring_sql, profiling, serving
 
@@ -45,3 +46,15 @@ def test_odds_ratios_equal_a_plain_fit(spark):
         assert np.allclose(found[name], np.exp([beta[i], beta[i] - 1.96 * error[i], beta[i] + 1.96 * error[i]]), rtol=1e-8)
     assert found["same"] is None
     assert odds_ratios(rows.limit(0), ["a", "b"], "y") == {"a": None, "b": None}
+
+
+def test_distance_reads_its_rows_once(spark, tmp_path):
+    for name, top in (("a", 4), ("b", 8)):
+        spark.range(top).selectExpr("if(id = 3, null, id) as x", "cast(null as int) as y").write.parquet(f"{tmp_path}/{name}")
+    a, b = (spark.read.parquet(f"{tmp_path}/{name}") for name in "ab")
+    found = distribution_distance(a, b, ["x", "y"])
+    assert not set(found.inputFiles()) & {*a.inputFiles(), *b.inputFiles()}
+    x, y = found.orderBy("feature").collect()
+    assert (x["n_a"], x["n_b"], x["mean_a"], x["mean_b"]) == (3, 7, 1.0, 25 / 7)
+    assert x["distance"] == pytest.approx(4 / 7)
+    assert (y["n_a"], y["n_b"], y["mean_a"], y["distance"]) == (0, 0, None, None)
